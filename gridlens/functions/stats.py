@@ -51,7 +51,8 @@ def pearson_from_moments(y, x) -> Column:
     """
     yc, xc = _col(y), _col(x)
     r = F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
-    return F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+    # least/greatest skip NULLs, so clamp only defined values.
+    return F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
 
 
 def correlation_p_value(r, n) -> Column:
