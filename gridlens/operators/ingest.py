@@ -33,6 +33,9 @@ from gridlens.operators.common import latest_per_key, null_low_desc
 
 DEFAULT_YEARS = (2015, 2024)
 
+# First run of four digits in the file-name part of a path.
+_NAME_YEAR = r"^(?:.*/)?[^/]*?([0-9]{4})[^/]*$"
+
 LOAD_COLUMNS = ("market_id", "datetime", "year", "month", "day", "hour", "zone", "load_mw")
 CELL_KEY = ("market_id", "workbook", "sheet_row", "zone_header")
 READING_COLUMNS = (
@@ -89,21 +92,24 @@ def load_cells(
     ``bad_time`` or ``bad_value`` otherwise.
     """
     lo, hi = years
-    r = (
-        readings.select(*READING_COLUMNS)
-        .withColumn("workbook", workbook_of("source_file"))
-        .where(file_name_year(F.col("workbook")).between(lo, hi))
-    )
+    years_text = [str(y) for y in range(lo, hi + 1)]
+    r = readings.select(*READING_COLUMNS).withColumn("workbook", workbook_of("source_file"))
+    # One pattern finds the first four-digit run of the workbook's file name;
+    # matching its text against the allowed years evaluates it once per row.
+    r = r.where(F.regexp_extract(F.col("workbook"), _NAME_YEAR, 1).isin(years_text))
     codes = markets.select("market_id", "market_code")
     r = r.join(codes, "market_id", "left").withColumn(
         "zone", normalise_zone("zone_header", "market_code")
     )
     if zones is not None:
         r = r.where(F.col("zone").isin(*zones))
-    # Times are parsed before the merge: the shuffle then carries an 8-byte
-    # timestamp, and filters on the parsed time above the merge refer to a
-    # column instead of repeating the parse.
-    r = with_hour_ending(r.drop("market_code"), "time_text", "datetime", rollover)
+    # The merge needs the cells clustered by their key; shuffling on it here
+    # (the merge window reuses this exchange) also spreads the time parsing
+    # below over all shuffle partitions, whatever the input split count.
+    # Times are parsed before the merge, so filters on the parsed time above
+    # the merge refer to a column instead of repeating the parse.
+    r = r.drop("market_code").repartition(*CELL_KEY)
+    r = with_hour_ending(r, "time_text", "datetime", rollover)
     order = _latest_delivery_order()[:4] + [F.col("datetime").desc_nulls_last(), F.col("time_text").desc_nulls_last()]
     merged = latest_per_key(r, CELL_KEY + ("zone",), order)
     v = F.col("load_mw")
