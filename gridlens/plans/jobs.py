@@ -24,10 +24,6 @@ from gridlens.sources import landing
 log = logging.getLogger(__name__)
 
 
-def _study(spark: SparkSession, folder: str, **kw) -> MarketStudy:
-    return MarketStudy(spark, folder)
-
-
 def _publish(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df
@@ -135,11 +131,11 @@ def event_slices(spark, folder, out_dir: str | None = None):
 
 
 def table_inventory(spark, folder):
-    return quality.table_inventory(MarketStudy(spark, folder).base_tables())
+    return quality.table_inventory(MarketStudy(spark, folder, materialise=True).base_tables())
 
 
 def coverage_profile(spark, folder):
-    s = MarketStudy(spark, folder)
+    s = MarketStudy(spark, folder, materialise=True)
     return quality.coverage_profile(
         {
             "generation": (s.generation, "date"),
@@ -221,15 +217,15 @@ def hourly_profile(spark, folder):
 
 
 def net_load_monthly(spark, folder):
-    return MarketStudy(spark, folder).net_load
+    return MarketStudy(spark, folder, materialise=True).net_load
 
 
 def duck_curve(spark, folder):
-    return _publish(MarketStudy(spark, folder).duck, "duck_curve")
+    return _publish(MarketStudy(spark, folder, materialise=True).duck, "duck_curve")
 
 
 def depth_by_year(spark, folder):
-    return netload.depth_by_year(MarketStudy(spark, folder).duck)
+    return netload.depth_by_year(MarketStudy(spark, folder, materialise=True).duck)
 
 
 # ---------------------------------------------------------------------------
@@ -241,11 +237,11 @@ def hourly_baseline(spark, folder):
 
 
 def event_vs_baseline(spark, folder):
-    return _publish(MarketStudy(spark, folder).event, "event_vs_baseline")
+    return _publish(MarketStudy(spark, folder, materialise=True).event, "event_vs_baseline")
 
 
 def event_summary(spark, folder):
-    return events.event_summary(MarketStudy(spark, folder).event)
+    return events.event_summary(MarketStudy(spark, folder, materialise=True).event)
 
 
 def outage_attribution(spark, folder):
@@ -286,7 +282,7 @@ def load_hour_coverage(spark, folder):
 
 
 def scarcity_ratio_sweep(spark, folder):
-    return loadstats.scarcity_ratio_sweep(MarketStudy(spark, folder).system_load)
+    return loadstats.scarcity_ratio_sweep(MarketStudy(spark, folder, materialise=True).system_load)
 
 
 # ---------------------------------------------------------------------------
@@ -294,23 +290,23 @@ def scarcity_ratio_sweep(spark, folder):
 
 
 def scarcity_hours(spark, folder):
-    return _export(spark, MarketStudy(spark, folder).scarcity, "scarcity_hours")
+    return _export(spark, MarketStudy(spark, folder, materialise=True).scarcity, "scarcity_hours")
 
 
 def curtailment_pressure(spark, folder):
-    return _export(spark, MarketStudy(spark, folder).curtailment, "curtailment_pressure")
+    return _export(spark, MarketStudy(spark, folder, materialise=True).curtailment, "curtailment_pressure")
 
 
 def revenue_adequacy_index(spark, folder):
-    return _export(spark, MarketStudy(spark, folder).adequacy_index, "revenue_adequacy_index")
+    return _export(spark, MarketStudy(spark, folder, materialise=True).adequacy_index, "revenue_adequacy_index")
 
 
 def index_first_crossing(spark, folder):
-    return adequacy.index_first_crossing(MarketStudy(spark, folder).adequacy_index)
+    return adequacy.index_first_crossing(MarketStudy(spark, folder, materialise=True).adequacy_index)
 
 
 def adequacy_regressions(spark, folder):
-    s = MarketStudy(spark, folder)
+    s = MarketStudy(spark, folder, materialise=True)
     a = stats.ols_simple_hc1(
         s.scarcity.withColumn("response", F.lit("scarcity_hours")),
         "scarcity_hours",
@@ -327,12 +323,12 @@ def adequacy_regressions(spark, folder):
 
 
 def adequacy_projection_fixed(spark, folder):
-    s = MarketStudy(spark, folder)
+    s = MarketStudy(spark, folder, materialise=True)
     return adequacy.adequacy_projection(s.adequacy_index, s.forecast_fixed)
 
 
 def adequacy_projection(spark, folder):
-    s = MarketStudy(spark, folder)
+    s = MarketStudy(spark, folder, materialise=True)
     return adequacy.adequacy_projection(s.adequacy_index, s.forecast_optimised)
 
 
@@ -350,7 +346,7 @@ def regression_features(spark, folder):
 
 
 def correlation_matrix(spark, folder):
-    return stats.correlation_matrix(MarketStudy(spark, folder).price_data)
+    return stats.correlation_matrix(MarketStudy(spark, folder, materialise=True).price_data)
 
 
 def pearson_test(spark, folder):
@@ -358,7 +354,7 @@ def pearson_test(spark, folder):
 
 
 def spearman_test(spark, folder):
-    return stats.spearman_test(MarketStudy(spark, folder).price_data)
+    return stats.spearman_test(MarketStudy(spark, folder, materialise=True).price_data)
 
 
 def correlation_by_year(spark, folder):
@@ -371,16 +367,16 @@ def correlation_by_season(spark, folder):
 
 def ols_simple_hc1(spark, folder):
     return stats.ols_simple_hc1(
-        MarketStudy(spark, folder).features, "implied_wholesale_price_proxy", "renewable_pct"
+        MarketStudy(spark, folder, materialise=True).features, "implied_wholesale_price_proxy", "renewable_pct"
     )
 
 
 def ols_multiple_hc1(spark, folder):
-    return stats.ols_multiple_hc1(MarketStudy(spark, folder).features)
+    return stats.ols_multiple_hc1(MarketStudy(spark, folder, materialise=True).features)
 
 
 def ols_diagnostics(spark, folder):
-    return stats.ols_diagnostics(MarketStudy(spark, folder).features)
+    return stats.ols_diagnostics(MarketStudy(spark, folder, materialise=True).features)
 
 
 # ---------------------------------------------------------------------------
@@ -400,11 +396,11 @@ def forecast_holdout_fixed(spark, folder):
 
 
 def renewable_forecast_fixed(spark, folder):
-    return _export(spark, MarketStudy(spark, folder).forecast_fixed, "renewable_forecast_fixed")
+    return _export(spark, MarketStudy(spark, folder, materialise=True).forecast_fixed, "renewable_forecast_fixed")
 
 
 def forecast_share_crossing(spark, folder):
-    return fc.forecast_share_crossing(MarketStudy(spark, folder).forecast_fixed)
+    return fc.forecast_share_crossing(MarketStudy(spark, folder, materialise=True).forecast_fixed)
 
 
 def holt_winters_fit(spark, folder):
@@ -416,7 +412,7 @@ def forecast_holdout(spark, folder):
 
 
 def renewable_forecast(spark, folder):
-    return _export(spark, MarketStudy(spark, folder).forecast_optimised, "renewable_forecast")
+    return _export(spark, MarketStudy(spark, folder, materialise=True).forecast_optimised, "renewable_forecast")
 
 
 # ---------------------------------------------------------------------------
@@ -436,12 +432,12 @@ def year_coverage(spark, folder):
 
 
 def distinct_values(spark, folder):
-    s = MarketStudy(spark, folder)
+    s = MarketStudy(spark, folder, materialise=True)
     return quality.distinct_values(s.generation, s.load)
 
 
 def ingestion_gate(spark, folder):
-    s = MarketStudy(spark, folder)
+    s = MarketStudy(spark, folder, materialise=True)
     verdict = quality.ingestion_gate(s.generation, s.load, s.fuel_prices, s.event_load, s.markets)
     return verdict
 
@@ -474,7 +470,7 @@ def export_frames(s: MarketStudy) -> dict[str, DataFrame]:
 def publish_analysis_exports(spark, folder, out_dir: str | None = None):
     """Write every main result as headed CSV, register a view of each and
     count the rows read back from each export."""
-    s = MarketStudy(spark, folder)
+    s = MarketStudy(spark, folder, materialise=True)
     run = new_run_dir(spark, out_dir)
     counts = []
     for name, df in export_frames(s).items():
@@ -484,7 +480,7 @@ def publish_analysis_exports(spark, folder, out_dir: str | None = None):
 
 
 def analysis_gate(spark, folder):
-    s = MarketStudy(spark, folder)
+    s = MarketStudy(spark, folder, materialise=True)
     views = all(spark.catalog.tableExists(v) for v in EXPORTS[:5])
     return quality.analysis_gate(
         s.mix, s.share, s.price_data, s.event, s.duck, s.annual_share, s.markets, views_published=views
@@ -494,7 +490,7 @@ def analysis_gate(spark, folder):
 def quality_report(spark, folder, out_dir: str | None = None):
     """Coverage, null, fuel-distribution, share-sum, range and year-coverage
     checks as one long report table, saved as Parquet."""
-    s = MarketStudy(spark, folder)
+    s = MarketStudy(spark, folder, materialise=True)
     cov = quality.coverage_profile(
         {
             "generation": (s.generation, "date"),

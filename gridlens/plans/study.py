@@ -26,6 +26,7 @@ from gridlens.operators import (
     quality,
     stats,
 )
+from gridlens.plans.store import new_run_dir, write_table
 from gridlens.sources.raw import RawInputs
 
 
@@ -50,10 +51,35 @@ class StudyParams:
 
 
 class MarketStudy:
-    def __init__(self, spark: SparkSession, folder: str, params: StudyParams | None = None):
+    """Base tables and analyses of one landing folder.
+
+    With ``materialise=True`` each base table is written once as Parquet
+    under the shared work folder (``spark.checkpoint.dir``) the first time a
+    result needs it and read back from there, so a result that reads the
+    system load several times (a peak and the hours near it, a quantile and
+    the hours below it) merges the load cells once, and a lost executor
+    re-reads the written table rather than re-merging raw cells.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        params: StudyParams | None = None,
+        materialise: bool = False,
+    ):
         self.spark = spark
         self.raw = RawInputs(spark, folder)
         self.p = params or StudyParams()
+        self.materialise = materialise
+        self._run: str | None = None
+
+    def _base(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.materialise:
+            return df
+        if self._run is None:
+            self._run = new_run_dir(self.spark)
+        return write_table(df, f"{self._run}/{name}")
 
     # -- base tables ---------------------------------------------------------
     @cached_property
@@ -66,17 +92,18 @@ class MarketStudy:
 
     @cached_property
     def load(self) -> DataFrame:
-        return ingest.load_rows(self.load_cells.where("reason IS NULL"))
+        return self._base(ingest.load_rows(self.load_cells.where("reason IS NULL")), "load")
 
     @cached_property
     def system_load(self) -> DataFrame:
-        return ingest.system_load(
-            self.raw.load_readings, self.markets, years=self.p.years, rollover=self.p.rollover
+        return self._base(
+            ingest.system_load(self.raw.load_readings, self.markets, years=self.p.years, rollover=self.p.rollover),
+            "system_load",
         )
 
     @cached_property
     def generation(self) -> DataFrame:
-        return ingest.clean_generation(self.raw.generation_reports, self.markets)
+        return self._base(ingest.clean_generation(self.raw.generation_reports, self.markets), "generation")
 
     @cached_property
     def fuel_prices(self) -> DataFrame:
