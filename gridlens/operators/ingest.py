@@ -136,9 +136,10 @@ def clean_load(
     return load_rows(cells.where(F.col("reason").isNull()))
 
 
-def load_rows(clean_cells: DataFrame) -> DataFrame:
+def load_rows(clean_cells: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     ts = F.col("datetime")
     return clean_cells.select(
+        *extra,
         "market_id",
         "datetime",
         F.year(ts).alias("year"),
