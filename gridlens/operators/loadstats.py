@@ -2,9 +2,9 @@
 top-k hours, range checks, hour coverage and scarcity counts.
 
 Quantiles are computed without gathering a group's values in one buffer:
-values are first counted per (group, value), which Spark pre-aggregates
-map-side, and ranks come from running sums over those counts.  A market
-holding a third of all rows therefore costs one sort of its distinct values.
+values are counted per order-preserving bin, which Spark pre-aggregates
+map-side, and ranks come from running sums over those counts; only the
+values inside the bins that hold the target ranks are sorted.
 """
 
 from __future__ import annotations
@@ -41,26 +41,73 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+MANTISSA_BITS = 12
+
+
+def order_bin(c) -> F.Column:
+    """An order-preserving bin of a double: its sign, binary exponent and
+    top ``MANTISSA_BITS`` mantissa bits.  Bins do not depend on the data, so
+    binning needs no per-group statistics (and no join); a bin spans 1/4096
+    of an octave."""
+    a = F.abs(c)
+    e0 = F.floor(F.log2(a))
+    e = (
+        F.when(a < F.pow(F.lit(2.0), e0), e0 - 1)
+        .when(a >= F.pow(F.lit(2.0), e0 + 1), e0 + 1)
+        .otherwise(e0)
+    )
+    scale = 1 << MANTISSA_BITS
+    m = F.least(F.greatest(F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * scale), F.lit(0)), F.lit(scale - 1))
+    key = (e + 1100) * scale + m + 1
+    return F.when(c == 0, F.lit(0)).when(c > 0, key).otherwise(-key).cast("long")
+
+
 def exact_quantile(
     df: DataFrame, keys: Sequence[str], value: str, q: float, name: str = "quantile"
 ) -> DataFrame:
     """Exact quantile per group, interpolated linearly between the order
     statistics at position q * (n - 1) (0-based), like pandas and Spark's
-    ``percentile``."""
-    r = value_ranks(df, keys, value)
-    pos = F.lit(q) * (F.col("n") - 1)
-    k_lo = F.floor(pos)
-    k_hi = F.ceil(pos)
+    ``percentile``.
 
-    def at(k):
-        return F.max(F.when((F.col("below") <= k) & (k < F.col("upto")), F.col(value)))
+    Two levels keep every task bounded, even for a group holding a third of
+    all rows: values are counted per order-preserving bin (pre-aggregated
+    map-side), running sums over a group's bins locate the bin of each
+    target rank, and only the values of those (at most two) bins per group
+    are counted and ranked exactly.
+    """
+    v = F.col(value)
+    d = df.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.cast("double").alias("_v"))
+    d = d.withColumn("_bin", order_bin(F.col("_v")))
+    hist = d.groupBy(*keys, "_bin").agg(F.count("*").alias("_c"))
+    ordered = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
+    hist = (
+        hist.withColumn("_upto", F.sum("_c").over(ordered))
+        .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+        .withColumn("_below", F.col("_upto") - F.col("_c"))
+    )
+    pos = F.lit(q) * (F.col("_n") - 1)
+    k_lo, k_hi = F.floor(pos), F.ceil(pos)
+
+    def holds(k):
+        return (F.col("_below") <= k) & (k < F.col("_upto"))
 
-    out = r.groupBy(*keys).agg(
-        at(k_lo).alias("_lo"), at(k_hi).alias("_hi"), F.max(pos - k_lo).alias("_f")
+    targets = hist.where(holds(k_lo) | holds(k_hi)).select(
+        *keys, "_bin", "_below", k_lo.alias("_klo"), k_hi.alias("_khi"), (pos - k_lo).alias("_f")
     )
-    return out.select(
-        *keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")).alias(name)
+    cand = d.join(targets, [*keys, "_bin"], "inner")
+    counts = cand.groupBy(*keys, "_bin", "_below", "_klo", "_khi", "_f", "_v").agg(F.count("*").alias("_c"))
+    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_upto", F.col("_below") + F.sum("_c").over(in_bin)).withColumn(
+        "_lo_rank", F.col("_upto") - F.col("_c")
+    )
+
+    def at(k):
+        return F.max(F.when((F.col("_lo_rank") <= k) & (k < F.col("_upto")), F.col("_v")))
+
+    out = ranked.groupBy(*keys).agg(
+        at(F.col("_klo")).alias("_lo"), at(F.col("_khi")).alias("_hi"), F.max("_f").alias("_f")
     )
+    return out.select(*keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")).alias(name))
 
 
 def average_ranks(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -131,11 +131,11 @@ def event_slices(spark, folder, out_dir: str | None = None):
 
 
 def table_inventory(spark, folder):
-    return quality.table_inventory(MarketStudy(spark, folder, materialise=True).base_tables())
+    return quality.table_inventory(MarketStudy(spark, folder).base_tables())
 
 
 def coverage_profile(spark, folder):
-    s = MarketStudy(spark, folder, materialise=True)
+    s = MarketStudy(spark, folder)
     return quality.coverage_profile(
         {
             "generation": (s.generation, "date"),
@@ -217,15 +217,15 @@ def hourly_profile(spark, folder):
 
 
 def net_load_monthly(spark, folder):
-    return MarketStudy(spark, folder, materialise=True).net_load
+    return MarketStudy(spark, folder).net_load
 
 
 def duck_curve(spark, folder):
-    return _publish(MarketStudy(spark, folder, materialise=True).duck, "duck_curve")
+    return _publish(MarketStudy(spark, folder).duck, "duck_curve")
 
 
 def depth_by_year(spark, folder):
-    return netload.depth_by_year(MarketStudy(spark, folder, materialise=True).duck)
+    return netload.depth_by_year(MarketStudy(spark, folder).duck)
 
 
 # ---------------------------------------------------------------------------
@@ -237,11 +237,11 @@ def hourly_baseline(spark, folder):
 
 
 def event_vs_baseline(spark, folder):
-    return _publish(MarketStudy(spark, folder, materialise=True).event, "event_vs_baseline")
+    return _publish(MarketStudy(spark, folder).event, "event_vs_baseline")
 
 
 def event_summary(spark, folder):
-    return events.event_summary(MarketStudy(spark, folder, materialise=True).event)
+    return events.event_summary(MarketStudy(spark, folder).event)
 
 
 def outage_attribution(spark, folder):
@@ -282,7 +282,7 @@ def load_hour_coverage(spark, folder):
 
 
 def scarcity_ratio_sweep(spark, folder):
-    return loadstats.scarcity_ratio_sweep(MarketStudy(spark, folder, materialise=True).system_load)
+    return loadstats.scarcity_ratio_sweep(MarketStudy(spark, folder).system_load)
 
 
 # ---------------------------------------------------------------------------
@@ -290,11 +290,11 @@ def scarcity_ratio_sweep(spark, folder):
 
 
 def scarcity_hours(spark, folder):
-    return _export(spark, MarketStudy(spark, folder, materialise=True).scarcity, "scarcity_hours")
+    return _export(spark, MarketStudy(spark, folder).scarcity, "scarcity_hours")
 
 
 def curtailment_pressure(spark, folder):
-    return _export(spark, MarketStudy(spark, folder, materialise=True).curtailment, "curtailment_pressure")
+    return _export(spark, MarketStudy(spark, folder).curtailment, "curtailment_pressure")
 
 
 def revenue_adequacy_index(spark, folder):
@@ -346,7 +346,7 @@ def regression_features(spark, folder):
 
 
 def correlation_matrix(spark, folder):
-    return stats.correlation_matrix(MarketStudy(spark, folder, materialise=True).price_data)
+    return stats.correlation_matrix(MarketStudy(spark, folder).price_data)
 
 
 def pearson_test(spark, folder):
@@ -354,7 +354,7 @@ def pearson_test(spark, folder):
 
 
 def spearman_test(spark, folder):
-    return stats.spearman_test(MarketStudy(spark, folder, materialise=True).price_data)
+    return stats.spearman_test(MarketStudy(spark, folder).price_data)
 
 
 def correlation_by_year(spark, folder):
@@ -367,7 +367,7 @@ def correlation_by_season(spark, folder):
 
 def ols_simple_hc1(spark, folder):
     return stats.ols_simple_hc1(
-        MarketStudy(spark, folder, materialise=True).features, "implied_wholesale_price_proxy", "renewable_pct"
+        MarketStudy(spark, folder).features, "implied_wholesale_price_proxy", "renewable_pct"
     )
 
 
@@ -396,23 +396,29 @@ def forecast_holdout_fixed(spark, folder):
 
 
 def renewable_forecast_fixed(spark, folder):
-    return _export(spark, MarketStudy(spark, folder, materialise=True).forecast_fixed, "renewable_forecast_fixed")
+    return _export(spark, MarketStudy(spark, folder).forecast_fixed, "renewable_forecast_fixed")
 
 
 def forecast_share_crossing(spark, folder):
-    return fc.forecast_share_crossing(MarketStudy(spark, folder, materialise=True).forecast_fixed)
+    return fc.forecast_share_crossing(MarketStudy(spark, folder).forecast_fixed)
 
 
 def holt_winters_fit(spark, folder):
     return fc.holt_winters_fit(MarketStudy(spark, folder).split)
 
 
+def holt_winters_optimised(spark, folder):
+    """Fitted values and 72-month forecast of the optimised smoothing."""
+    s = MarketStudy(spark, folder)
+    return fc.holt_winters_optimised(s.split, s.p.horizon)
+
+
 def forecast_holdout(spark, folder):
     return MarketStudy(spark, folder).holdout_optimised
 
 
 def renewable_forecast(spark, folder):
-    return _export(spark, MarketStudy(spark, folder, materialise=True).forecast_optimised, "renewable_forecast")
+    return _export(spark, MarketStudy(spark, folder).forecast_optimised, "renewable_forecast")
 
 
 # ---------------------------------------------------------------------------
@@ -432,7 +438,7 @@ def year_coverage(spark, folder):
 
 
 def distinct_values(spark, folder):
-    s = MarketStudy(spark, folder, materialise=True)
+    s = MarketStudy(spark, folder)
     return quality.distinct_values(s.generation, s.load)
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridlens.operators import adequacy, events, forecast, ingest, loadstats, mix, netload, quality, stats
@@ -333,3 +334,20 @@ def test_series_split_flags(spark):
     assert ok == {1: True, 2: False, 3: False, 4: False}
     parts = forecast.series_split(share, dt.date(2016, 12, 1)).where("market_id = 1").groupBy("part").count().collect()
     assert {r["part"]: r["count"] for r in parts} == {"train": 24, "test": 6}
+
+
+def test_order_bins_keep_order_and_quantiles_handle_edges(spark):
+    rng = np.random.default_rng(5)
+    vals = np.concatenate(
+        [rng.normal(0, 1e-3, 300), -rng.gamma(2, 50, 300), rng.gamma(2, 5e4, 300), [0.0] * 20, [1.0, 2.0, 4.0, 1e-300, -1e300]]
+    )
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    rows = df.select("v", loadstats.order_bin(F.col("v")).alias("b")).collect()
+    pairs = sorted((r["v"], r["b"]) for r in rows)
+    assert all(b1 <= b2 for (_, b1), (_, b2) in zip(pairs, pairs[1:]))
+    groups = [(0, float(v)) for v in vals] + [(1, 7.0)] * 5 + [(2, -3.5)]
+    g = spark.createDataFrame(groups, "g long, v double")
+    for q in (0.0, 0.1, 0.37, 0.5, 1.0):
+        got = {r["g"]: r["x"] for r in loadstats.exact_quantile(g, ["g"], "v", q, "x").collect()}
+        assert got[0] == pytest.approx(np.quantile(vals, q), rel=1e-12, abs=1e-300)
+        assert got[1] == 7.0 and got[2] == -3.5
