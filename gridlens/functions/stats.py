@@ -44,13 +44,29 @@ def student_t_two_sided_p(t, df) -> Column:
     )
 
 
+# A column counts as constant when its standard deviation is below this
+# fraction of its mean magnitude: means of identical values can differ in
+# the last bit, and correlating that noise would be meaningless.
+RELATIVE_SPREAD_FLOOR = 1e-10
+
+
+def varies(sum_sq, n, mean) -> Column:
+    """Aggregate-level test that a column is not constant."""
+    floor = _col(n).cast("double") * (F.lit(RELATIVE_SPREAD_FLOOR) * F.abs(_col(mean))) ** 2
+    return _col(sum_sq) > floor
+
+
 def pearson_from_moments(y, x) -> Column:
     """Aggregate: Pearson correlation over rows where both are non-NULL.
 
-    NULL (never an error) when fewer than two rows or either side is constant.
+    NULL (never an error) when fewer than two rows or either side is
+    constant (see :data:`RELATIVE_SPREAD_FLOOR`).
     """
     yc, xc = _col(y), _col(x)
-    r = F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
+    n = F.regr_count(yc, xc)
+    sxx, syy = F.regr_sxx(yc, xc), F.regr_syy(yc, xc)
+    ok = varies(sxx, n, F.regr_avgx(yc, xc)) & varies(syy, n, F.regr_avgy(yc, xc))
+    r = F.when(ok, F.try_divide(F.regr_sxy(yc, xc), F.sqrt(sxx * syy)))
     # least/greatest skip NULLs, so clamp only defined values.
     return F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
 

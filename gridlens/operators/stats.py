@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.numeric import round_half_even
 from gridlens.functions.stats import (
+    varies,
     correlation_p_value,
     normal_two_sided_p,
     pearson_from_moments,
@@ -139,7 +140,7 @@ def ols_simple_hc1(
             F.regr_sxy(yy, xx).alias("_sxy"),
             F.regr_syy(yy, xx).alias("_syy"),
         )
-        .where((F.col("n") > 2) & (F.col("_sxx") > 0))
+        .where((F.col("n") > 2) & varies(F.col("_sxx"), F.col("n"), F.col("_xbar")))
         .withColumn("_b", F.col("_sxy") / F.col("_sxx"))
         .withColumn("_a", F.col("_ybar") - F.col("_b") * F.col("_xbar"))
     )
