@@ -16,13 +16,14 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
-CELL_SCHEMA = "file_path string, sheet_row int, column_header string, value string"
+CELL_SCHEMA = "file_path string, sheet_row int, column_index int, column_header string, value string"
 
 
 def _column_index(letters: str) -> int:
@@ -77,8 +78,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             header = {col: text for r, col, text in cells if r == 1}
             for r, col, text in cells:
                 if r > 1:
-                    rows.append((path, r, header.get(col), text))
-        yield pd.DataFrame(rows, columns=["file_path", "sheet_row", "column_header", "value"])
+                    rows.append((path, r, col, header.get(col), text))
+        yield pd.DataFrame(rows, columns=["file_path", "sheet_row", "column_index", "column_header", "value"])
 
 
 def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -94,3 +95,37 @@ def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx")
         .select("path", "content")
     )
     return files.mapInPandas(_decode_batches, CELL_SCHEMA)
+
+
+def _header_key(c) -> F.Column:
+    return F.lower(F.regexp_replace(F.trim(c), "[ _]", ""))
+
+
+def workbook_readings(cells: DataFrame) -> DataFrame:
+    """Decoded workbook cells as load readings, one row per zone cell.
+
+    Each file's time column is resolved on its own: the column whose header
+    is ``hour_end`` or ``hour_ending`` (any case, spaces or underscores),
+    else the first column.  Every other column is a zone (or total) column.
+    Columns: ``source_file, sheet_row, time_header, time_text, zone_header,
+    load_mw``.
+    """
+    headers = cells.select("file_path", "column_index", "column_header").distinct()
+    is_time = _header_key(F.col("column_header")).isin("hourend", "hourending")
+    w = Window.partitionBy("file_path")
+    time_col = headers.select(
+        "file_path",
+        F.coalesce(
+            F.min(F.when(is_time, F.col("column_index"))).over(w), F.min("column_index").over(w)
+        ).alias("_time_index"),
+    ).distinct()
+    tagged = cells.join(time_col, "file_path", "inner")
+    times = tagged.where(F.col("column_index") == F.col("_time_index")).select(
+        "file_path", "sheet_row", F.col("column_header").alias("time_header"), F.col("value").alias("time_text")
+    )
+    values = tagged.where(F.col("column_index") != F.col("_time_index")).select(
+        "file_path", "sheet_row", F.col("column_header").alias("zone_header"), F.col("value").try_cast("double").alias("load_mw")
+    )
+    return values.join(times, ["file_path", "sheet_row"], "left").select(
+        F.col("file_path").alias("source_file"), "sheet_row", "time_header", "time_text", "zone_header", "load_mw"
+    )
