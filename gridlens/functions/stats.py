@@ -83,3 +83,28 @@ def correlation_p_value(r, n) -> Column:
         .when(F.abs(rc) >= F.lit(1.0), F.lit(0.0))
         .otherwise(student_t_two_sided_p(t, df))
     )
+
+
+def omnibus_normality(skew, kurtosis, n) -> tuple[Column, Column]:
+    """D'Agostino-Pearson K^2 statistic and its chi-square(2) p-value from
+    the biased skewness, the (non-excess) kurtosis and the row count; NULL
+    for fewer than 8 rows.  The skewness and kurtosis transforms are those of
+    D'Agostino, Belanger and D'Agostino (1990)."""
+    g1, b2, nn = _col(skew), _col(kurtosis), _col(n).cast("double")
+    y = g1 * F.sqrt((nn + 1) * (nn + 3) / (6.0 * (nn - 2)))
+    beta2 = 3.0 * (nn * nn + 27 * nn - 70) * (nn + 1) * (nn + 3) / ((nn - 2) * (nn + 5) * (nn + 7) * (nn + 9))
+    w2 = -1.0 + F.sqrt(2.0 * (beta2 - 1))
+    delta = 1.0 / F.sqrt(0.5 * F.log(w2))
+    alpha = F.sqrt(2.0 / (w2 - 1))
+    ya = F.when(y == 0, F.lit(1.0)).otherwise(y) / alpha
+    z1 = delta * F.log(ya + F.sqrt(ya * ya + 1))
+    e = 3.0 * (nn - 1) / (nn + 1)
+    varb2 = 24.0 * nn * (nn - 2) * (nn - 3) / ((nn + 1) * (nn + 1) * (nn + 3) * (nn + 5))
+    x = (b2 - e) / F.sqrt(varb2)
+    sb1 = 6.0 * (nn * nn - 5 * nn + 2) / ((nn + 7) * (nn + 9)) * F.sqrt(6.0 * (nn + 3) * (nn + 5) / (nn * (nn - 2) * (nn - 3)))
+    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + F.sqrt(1 + 4.0 / (sb1 * sb1)))
+    denom = 1 + x * F.sqrt(2.0 / (a - 4.0))
+    term2 = F.signum(denom) * F.pow((1 - 2.0 / a) / F.abs(denom), F.lit(1.0 / 3.0))
+    z2 = (1 - 2.0 / (9.0 * a) - term2) / F.sqrt(2.0 / (9.0 * a))
+    k2 = F.when(nn >= 8, z1 * z1 + z2 * z2)
+    return k2, F.exp(-k2 / 2.0)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.numeric import round_half_even
 from gridlens.functions.stats import (
+    omnibus_normality,
     varies,
     correlation_p_value,
     normal_two_sided_p,
@@ -324,7 +325,8 @@ def ols_multiple_hc1(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
 
 
 def _diagnostic_groups(keys: Sequence[str], names: Sequence[str]):
-    """mapInPandas body: condition number, robust Wald F and its p-value."""
+    """mapInPandas body: condition number of X'X, HC1 covariance and the
+    robust Wald F of all slopes."""
     pairs = _cross_products(names)
     k = len(names)
 
@@ -344,9 +346,8 @@ def _diagnostic_groups(keys: Sequence[str], names: Sequence[str]):
                 inv = np.linalg.pinv(xtx)
                 cov = n / (n - k) * inv @ meat @ inv
                 b = np.array([r[f"b_{a}"] for a in names])
-                sub = cov[1:, 1:]
                 try:
-                    wald = float(b[1:] @ np.linalg.solve(sub, b[1:])) / (k - 1)
+                    wald = float(b[1:] @ np.linalg.solve(cov[1:, 1:], b[1:])) / (k - 1)
                 except np.linalg.LinAlgError:
                     wald = float("nan")
                 rows.append([*(r[c] for c in keys), cond, wald])
@@ -358,21 +359,37 @@ def _diagnostic_groups(keys: Sequence[str], names: Sequence[str]):
 def ols_diagnostics(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Regression summary per market for the multiple model: adjusted R2,
     robust F, log-likelihood, AIC, BIC, Durbin-Watson (residuals in month
-    order), residual skew, kurtosis, Jarque-Bera and omnibus p-values and the
-    condition number of X'X."""
+    order), residual skew, kurtosis, Jarque-Bera and omnibus (D'Agostino K^2)
+    tests and the condition number of X'X.
+
+    Two passes over the rows: cross-product sums (solved per group in NumPy),
+    then one residual pass for every residual statistic and the robust meat.
+    """
     y = "implied_wholesale_price_proxy"
     xs = list(MULTIPLE_REGRESSORS)
     names = ["const", *xs]
     k = len(names)
-    fit = ols_hc1(features, y, xs, keys)
-    wide = fit.groupBy(*keys).pivot("term", names).agg(F.first("coef"))
-    coefs = wide.select(*keys, *[F.col(a).alias(f"b_{a}") for a in names])
-    d = features.dropna(subset=[y, *xs]).withColumn("const", F.lit(1.0))
-    pred = sum((F.col(f"b_{a}") * F.col(a).cast("double") for a in names), F.lit(0.0))
-    resid = d.join(coefs, list(keys), "inner").withColumn("_e", F.col(y) - pred)
+    pairs = _cross_products(names)
+    d = features.dropna(subset=[y, *xs]).select(
+        *keys,
+        "year",
+        "month",
+        F.lit(1.0).alias("const"),
+        *[F.col(c).cast("double").alias(c) for c in xs],
+        F.col(y).cast("double").alias("_y"),
+    )
+    sums = d.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        *[F.sum(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for a, b in pairs],
+        *[F.sum(F.col(a) * F.col("_y")).alias(f"s_{a}_y") for a in names],
+    )
+    key_types = {f.name: f.dataType.simpleString() for f in d.schema.fields if f.name in keys}
+    coef_schema = ", ".join([f"{c} {key_types[c]}" for c in keys] + ["ok boolean"] + [f"b_{a} double" for a in names])
+    coefs = sums.mapInPandas(_solve_groups(keys, names), coef_schema).where("ok").drop("ok")
+    pred = sum((F.col(f"b_{a}") * F.col(a) for a in names), F.lit(0.0))
+    resid = d.join(coefs, list(keys), "inner").withColumn("_e", F.col("_y") - pred)
     order = Window.partitionBy(*keys).orderBy("year", "month")
     resid = resid.withColumn("_de", F.col("_e") - F.lag("_e").over(order))
-    pairs = _cross_products(names)
     e2 = F.col("_e") * F.col("_e")
     agg = resid.groupBy(*keys).agg(
         F.count("*").alias("n"),
@@ -380,21 +397,21 @@ def ols_diagnostics(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFram
         F.sum(F.col("_de") * F.col("_de")).alias("_dd"),
         F.skewness("_e").alias("skew"),
         (F.kurtosis("_e") + 3.0).alias("kurtosis"),
-        F.var_pop(F.col(y)).alias("_vy"),
-        *[F.sum(F.col(a).cast("double") * F.col(b).cast("double")).alias(f"s_{a}_{b}") for a, b in pairs],
-        *[F.sum(e2 * F.col(a).cast("double") * F.col(b).cast("double")).alias(f"m_{a}_{b}") for a, b in pairs],
+        F.var_pop("_y").alias("_vy"),
+        *[F.first(f"b_{a}").alias(f"b_{a}") for a in names],
+        *[F.sum(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for a, b in pairs],
+        *[F.sum(e2 * F.col(a) * F.col(b)).alias(f"m_{a}_{b}") for a, b in pairs],
     )
-    both = agg.join(coefs, list(keys), "inner")
-    key_types = {f.name: f.dataType.simpleString() for f in features.schema.fields if f.name in keys}
     extra_schema = ", ".join([f"{c} {key_types[c]}" for c in keys] + ["condition_number double", "f_robust double"])
-    extra = both.mapInPandas(_diagnostic_groups(keys, names), extra_schema)
+    extra = agg.mapInPandas(_diagnostic_groups(keys, names), extra_schema)
     n = F.col("n").cast("double")
     sse = F.col("sse")
     tss = F.col("_vy") * n
     r2 = F.when(tss > 0, F.lit(1.0) - sse / tss)
     llf = -n / 2.0 * (F.log(F.lit(2.0 * np.pi)) + F.log(sse / n) + 1.0)
     jb = n / 6.0 * (F.col("skew") * F.col("skew") + (F.col("kurtosis") - 3.0) ** 2 / 4.0)
-    out = both.join(extra, list(keys), "inner").select(
+    k2, k2_p = omnibus_normality(F.col("skew"), F.col("kurtosis"), F.col("n"))
+    return agg.join(extra, list(keys), "inner").select(
         *keys,
         "n",
         F.lit(k).alias("k"),
@@ -409,6 +426,7 @@ def ols_diagnostics(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFram
         "kurtosis",
         jb.alias("jarque_bera"),
         F.exp(-jb / 2.0).alias("jarque_bera_p"),
+        k2.alias("omnibus"),
+        k2_p.alias("omnibus_p"),
         "condition_number",
     )
-    return out

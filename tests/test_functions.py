@@ -144,3 +144,20 @@ def test_tail_probabilities(spark):
     r = t / (t * t + n - 2) ** 0.5
     p = spark.range(1).select(correlation_p_value(F.lit(r), F.lit(n)).alias("p")).collect()[0]["p"]
     assert abs(p - 0.05) < 1e-6
+
+
+def test_omnibus_normality_separates_normal_from_skewed(spark):
+    import numpy as np
+
+    from gridlens.functions.stats import omnibus_normality
+
+    rng = np.random.default_rng(1)
+    rows = [(0, float(v)) for v in rng.normal(0, 1, 400)] + [(1, float(v)) for v in rng.exponential(1.0, 400)]
+    df = spark.createDataFrame(rows, "g long, v double")
+    agg = df.groupBy("g").agg(
+        F.skewness("v").alias("s"), (F.kurtosis("v") + 3.0).alias("k"), F.count("*").alias("n")
+    )
+    k2, p = omnibus_normality(F.col("s"), F.col("k"), F.col("n"))
+    got = {r["g"]: (r["k2"], r["p"]) for r in agg.select("g", k2.alias("k2"), p.alias("p")).collect()}
+    assert got[0][1] > 0.01
+    assert got[1][1] < 1e-6 and got[1][0] > 30

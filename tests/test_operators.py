@@ -351,3 +351,35 @@ def test_order_bins_keep_order_and_quantiles_handle_edges(spark):
         got = {r["g"]: r["x"] for r in loadstats.exact_quantile(g, ["g"], "v", q, "x").collect()}
         assert got[0] == pytest.approx(np.quantile(vals, q), rel=1e-12, abs=1e-300)
         assert got[1] == 7.0 and got[2] == -3.5
+
+
+def test_ols_diagnostics_match_numpy(spark):
+    rng = np.random.default_rng(21)
+    rows = []
+    for i in range(48):
+        year, month = 2015 + i // 12, i % 12 + 1
+        share, gas = rng.uniform(5, 40), rng.uniform(1.5, 6)
+        summer, winter = int(month in (6, 7, 8)), int(month in (12, 1, 2))
+        trend = (year - 2015) * 12 + month
+        proxy = 17.5 * gas - 0.2 * share + 3 * summer + rng.normal(0, 1.0)
+        rows.append((1, year, month, share, gas, proxy, summer, winter, trend))
+    df = spark.createDataFrame(
+        rows,
+        "market_id long, year int, month int, renewable_pct double, henry_hub_price double, "
+        "implied_wholesale_price_proxy double, summer int, winter int, time_trend int",
+    )
+    r = stats.ols_diagnostics(df).collect()[0]
+    X = np.array([[1.0, x[3], x[4], x[6], x[7], x[8]] for x in rows])
+    yv = np.array([x[5] for x in rows])
+    b = np.linalg.lstsq(X, yv, rcond=None)[0]
+    e = yv - X @ b
+    n, k = X.shape
+    sse = float(e @ e)
+    r2 = 1 - sse / float(((yv - yv.mean()) ** 2).sum())
+    llf = -n / 2 * (np.log(2 * np.pi) + np.log(sse / n) + 1)
+    assert r["r2"] == pytest.approx(r2, rel=1e-9)
+    assert r["adj_r2"] == pytest.approx(1 - (1 - r2) * (n - 1) / (n - k), rel=1e-9)
+    assert r["log_likelihood"] == pytest.approx(llf, rel=1e-9)
+    assert r["aic"] == pytest.approx(-2 * llf + 2 * k, rel=1e-9)
+    assert r["durbin_watson"] == pytest.approx(float((np.diff(e) ** 2).sum()) / sse, rel=1e-9)
+    assert r["condition_number"] == pytest.approx(float(np.sqrt(np.linalg.cond(X.T @ X))), rel=1e-6)
