@@ -50,19 +50,24 @@ def landing_file_selection(
     return classify_landing_files(landing_files, years, kind).drop("size_bytes")
 
 
-def require_years(selection: DataFrame) -> DataFrame:
-    """Fail the job on a listed load file without a year in its name (a
-    spreadsheet workbook that cannot be placed in time)."""
-    bad = F.lower(file_name(F.col("file_path"))).endswith(".xlsx") & F.col("year").isNull()
-    return selection.withColumn(
-        "year",
-        F.when(
-            bad & ~file_name(F.col("file_path")).startswith(".") & ~file_name(F.col("file_path")).startswith("~$"),
-            F.raise_error(F.concat(F.lit("load file without a year in its name: "), F.col("file_path"))),
-        ).otherwise(F.col("year")),
+def _yearless_workbook(selection: DataFrame) -> F.Column:
+    name = file_name(F.col("file_path"))
+    return (
+        F.lower(name).endswith(".xlsx")
+        & ~name.startswith(".")
+        & ~name.startswith("~$")
+        & F.col("year").isNull()
     )
 
 
+def require_years(selection: DataFrame) -> DataFrame:
+    """The qualified rows of a selection; fails the job on a listed load
+    workbook without a year in its name (it cannot be placed in time)."""
+    message = F.concat(F.lit("load file without a year in its name: "), F.col("file_path"))
+    guard = F.when(_yearless_workbook(selection), F.raise_error(message).cast("boolean")).otherwise(F.col("qualified"))
+    return selection.where(guard)
+
+
 def file_manifest(
     markets: DataFrame, landing_files: DataFrame, years: Sequence[int] = DEFAULT_YEARS
 ) -> DataFrame:
@@ -87,3 +92,11 @@ def file_manifest(
         n.alias("n_files"),
         F.coalesce(F.col("total_bytes"), F.lit(0)).cast("long").alias("total_bytes"),
     )
+
+
+def qualified_load_files(landing_files: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Paths of the load workbooks an ingest reads; evaluating it fails the
+    job if a listed load workbook carries no year in its name."""
+    return require_years(landing_file_selection(landing_files, years)).select(
+        "file_path", "market_id", "year"
+    )

@@ -161,3 +161,40 @@ def test_omnibus_normality_separates_normal_from_skewed(spark):
     got = {r["g"]: (r["k2"], r["p"]) for r in agg.select("g", k2.alias("k2"), p.alias("p")).collect()}
     assert got[0][1] > 0.01
     assert got[1][1] < 1e-6 and got[1][0] > 30
+
+
+def test_landing_selection_and_refusal(spark):
+    import datetime as dt
+
+    import pytest as _pytest
+
+    from gridlens.sources.landing import file_manifest, landing_file_selection, qualified_load_files
+
+    t = dt.datetime(2020, 1, 1)
+    files = [
+        ("landing/load/m1/native_load_2019.xlsx", 1, "load", 10, t),
+        ("landing/load/m1/native_load_2019_rev1.xlsx", 1, "load", 12, t),
+        ("landing/load/m1/._native_load_2018.xlsx", 1, "load", 4096, t),
+        ("landing/load/m1/~$native_load_2018.xlsx", 1, "load", 165, t),
+        ("landing/load/m1/native_load_2018_copy.xlsx", 1, "load", 0, t),
+        ("landing/load/m1/NATIVE_LOAD_2014.XLSX", 1, "load", 10, t),
+        ("landing/load/m1/README.txt", 1, "other", 10, t),
+        ("landing/load/m9/native_load_2020.xlsx", 9, "load", 7, t),
+        ("landing/load/x/native_load_2020.xlsx", None, "load", 7, t),
+    ]
+    lf = spark.createDataFrame(files, "file_path string, market_id long, kind string, size_bytes long, modified_at timestamp")
+    sel = {r["file_path"].split("/")[-1]: (r["year"], r["qualified"]) for r in landing_file_selection(lf).collect()}
+    assert sel["native_load_2019.xlsx"] == (2019, True)
+    assert sel["native_load_2019_rev1.xlsx"] == (2019, True)
+    assert sel["._native_load_2018.xlsx"][1] is False and sel["~$native_load_2018.xlsx"][1] is False
+    assert sel["native_load_2018_copy.xlsx"] == (2018, False)
+    assert sel["NATIVE_LOAD_2014.XLSX"] == (2014, False)
+    assert "README.txt" not in sel
+    markets = spark.createDataFrame([(1,), (2,)], "market_id long")
+    man = {(r["market_id"], r["year"]): (r["present"], r["n_files"], r["total_bytes"]) for r in file_manifest(markets, lf).collect()}
+    assert len(man) == 20 and man[(1, 2019)] == (True, 2, 22) and man[(2, 2019)] == (False, 0, 0)
+    assert qualified_load_files(lf).count() == 4
+    # A workbook whose name carries no year must stop the ingest.
+    bad = lf.unionByName(spark.createDataFrame([("landing/load/m1/native_load.xlsx", 1, "load", 5, t)], lf.schema))
+    with _pytest.raises(Exception, match="without a year"):
+        qualified_load_files(bad).count()
