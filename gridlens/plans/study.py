@@ -53,6 +53,11 @@ class StudyParams:
 class MarketStudy:
     """Base tables and analyses of one landing folder.
 
+    ``stored`` maps base-table names (``load``, ``generation``,
+    ``fuel_prices``, ``outages``) to tables an earlier ingest wrote, so
+    analyses read those instead of re-deriving them from the raw cells:
+    ``MarketStudy.from_stored(spark, folder, {"load": spark.read.parquet(p)})``.
+
     With ``materialise=True`` each base table is written once as Parquet
     under the shared work folder (``spark.checkpoint.dir``) the first time a
     result needs it and read back from there, so a result that reads the
@@ -67,13 +72,19 @@ class MarketStudy:
         folder: str,
         params: StudyParams | None = None,
         materialise: bool = False,
+        stored: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.raw = RawInputs(spark, folder)
         self.p = params or StudyParams()
         self.materialise = materialise
+        self.stored = dict(stored or {})
         self._run: str | None = None
 
+    @classmethod
+    def from_stored(cls, spark: SparkSession, folder: str, stored: dict[str, DataFrame], **kw) -> "MarketStudy":
+        return cls(spark, folder, stored=stored, **kw)
+
     def _base(self, df: DataFrame, name: str) -> DataFrame:
         if not self.materialise:
             return df
@@ -92,10 +103,14 @@ class MarketStudy:
 
     @cached_property
     def load(self) -> DataFrame:
+        if "load" in self.stored:
+            return self.stored["load"]
         return self._base(ingest.load_rows(self.load_cells.where("reason IS NULL")), "load")
 
     @cached_property
     def system_load(self) -> DataFrame:
+        if "load" in self.stored:
+            return self.stored["load"].where("zone = 'TOTAL'")
         return self._base(
             ingest.system_load(self.raw.load_readings, self.markets, years=self.p.years, rollover=self.p.rollover),
             "system_load",
@@ -103,14 +118,20 @@ class MarketStudy:
 
     @cached_property
     def generation(self) -> DataFrame:
+        if "generation" in self.stored:
+            return self.stored["generation"]
         return self._base(ingest.clean_generation(self.raw.generation_reports, self.markets), "generation")
 
     @cached_property
     def fuel_prices(self) -> DataFrame:
+        if "fuel_prices" in self.stored:
+            return self.stored["fuel_prices"]
         return ingest.clean_fuel_prices(self.raw.gas_prices_daily, self.p.years)
 
     @cached_property
     def outages(self) -> DataFrame:
+        if "outages" in self.stored:
+            return self.stored["outages"]
         return ingest.latest_outages(self.raw.outages)
 
     def event_load_of(self, load: DataFrame) -> DataFrame:

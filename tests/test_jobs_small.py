@@ -71,3 +71,20 @@ def test_adequacy_projection_matches_numpy(spark):
     assert out[(1, 2020)]["threshold_year"] == (first[0] if first else None)
     assert (1, 2019) not in out
     assert not any(k[0] == 2 for k in out)
+
+
+def test_study_over_stored_tables_matches_raw(spark, data_dir):
+    from frames import assert_same_rows, spark_rows
+    from gridlens.plans import jobs
+    from gridlens.plans.study import MarketStudy
+
+    folder = f"{data_dir}/sf0.001"
+    stored = {
+        "load": jobs.ingest_load(spark, folder),
+        "generation": jobs.ingest_generation(spark, folder),
+        "fuel_prices": jobs.ingest_fuel_prices(spark, folder),
+    }
+    from_raw = MarketStudy(spark, folder)
+    from_tables = MarketStudy.from_stored(spark, folder, stored)
+    for name in ("adequacy_index", "duck", "price_data"):
+        assert_same_rows(spark_rows(getattr(from_tables, name)), spark_rows(getattr(from_raw, name)))
