@@ -31,8 +31,8 @@ def parse_hour_ending(text, rollover: bool = False) -> Column:
     """Parse hour-ending text and round it to the nearest hour.
 
     ``24:00`` becomes ``00:00`` of the *same* date by default, which places the
-    reading a day early (the behaviour the published analysis was built on);
-    ``rollover=True`` adds the day and gives true hour-ending times.  Rounding
+    reading a day early but keeps yearly figures comparable with earlier
+    results; ``rollover=True`` adds the day and gives true hour-ending times.  Rounding
     is half-to-even on whole hours, so 00:30 gives 00:00 and 01:30 gives 02:00.
     """
     t = F.replace(F.trim(_col(text)), F.lit(" DST"), F.lit(""))
