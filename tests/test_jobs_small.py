@@ -88,3 +88,21 @@ def test_study_over_stored_tables_matches_raw(spark, data_dir):
     from_tables = MarketStudy.from_stored(spark, folder, stored)
     for name in ("adequacy_index", "duck", "price_data"):
         assert_same_rows(spark_rows(getattr(from_tables, name)), spark_rows(getattr(from_raw, name)))
+
+
+def test_rollover_moves_only_midnight_rows_by_a_day(spark, data_dir):
+    from gridlens.operators import ingest
+    from gridlens.plans import jobs
+    from gridlens.sources.raw import RawInputs
+
+    folder = f"{data_dir}/odd"
+    assert jobs.ingest_load(spark, folder).count() == jobs.ingest_load_rollover(spark, folder).count()
+    raw = RawInputs(spark, folder)
+    key = ["market_id", "workbook", "sheet_row", "zone_header"]
+    plain = ingest.load_cells(raw.load_readings, raw.markets).where("reason IS NULL").select(*key, "time_text", F.col("datetime").alias("a"))
+    rolled = ingest.load_cells(raw.load_readings, raw.markets, rollover=True).where("reason IS NULL").select(*key, F.col("datetime").alias("b"))
+    j = plain.join(rolled, key, "full_outer")
+    midnight = F.trim(F.replace(F.col("time_text"), F.lit(" DST"), F.lit(""))).endswith(" 24:00")
+    want = F.when(midnight, F.timestamp_add("DAY", F.lit(1), F.col("a"))).otherwise(F.col("a"))
+    assert j.where(F.col("a").isNull() | F.col("b").isNull() | (F.col("b") != want)).count() == 0
+    assert j.where(midnight).count() > 0
