@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.llm.host_rules import judge_hosts
 from gridlens.llm.near_duplicates import near_duplicate_groups
+from gridlens.llm.repeats import remove_repeats
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +21,14 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: four-word shingles, at most four differing bits."""
     groups = near_duplicate_groups(_documents(spark, folder), shingle=4, bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words, and a hash of the rest."""
+    kept = remove_repeats(_documents(spark, folder), window=20)
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, alone and with all of their source."""
+    return judge_hosts(_documents(spark, folder), F.col("source"))
