@@ -5,11 +5,15 @@ Each job takes a Spark session and the folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.llm.byte_bpe import decode, encode
 from gridlens.llm.host_rules import judge_hosts
 from gridlens.llm.near_duplicates import near_duplicate_groups
+from gridlens.llm.packing import pack
 from gridlens.llm.repeats import remove_repeats
 
 
@@ -32,3 +36,16 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, alone and with all of their source."""
     return judge_hosts(_documents(spark, folder), F.col("source"))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of at most 4,096 tokens packed from all documents."""
+    return pack(_documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", capacity=4096, end_id=1)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level token ids of every document and the bytes they decode to, as hashes."""
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    ids = encode(_documents(spark, folder).select("doc_id", "text"), ranks)
+    digests = ids.select("ids", "row.doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    return decode(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
