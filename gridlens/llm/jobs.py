@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.byte_bpe import decode, encode
 from gridlens.llm.host_rules import judge_hosts
+from gridlens.llm.language import fit_languages, identify_language
 from gridlens.llm.near_duplicates import near_duplicate_groups
 from gridlens.llm.packing import pack
 from gridlens.llm.repeats import remove_repeats
+from gridlens.llm.secrets import find_secrets, listed
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +51,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ids = encode(_documents(spark, folder).select("doc_id", "text"), ranks)
     digests = ids.select("ids", "row.doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
     return decode(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    docs = _documents(spark, folder)
+    named = identify_language(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    return named.select("row.doc_id", "lang_pred", "score", "cross_entropy", "accepted").withColumn("held_out", held_out)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: each document is a repository of the source that owns it."""
+    found = find_secrets(_documents(spark, folder), repository=F.col("doc_id"), owner=F.col("source"))
+    counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
