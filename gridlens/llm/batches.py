@@ -46,3 +46,20 @@ def utf8(column: pa.Array) -> list[bytes]:
 def text_key(text: Column) -> Column:
     """Tells rows apart that share an id but not a text."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+class Recent(dict):
+    """Results by key for what was used of late: at most about twice ``most``, all of the current batch besides."""
+
+    def __init__(self, most: int):
+        self.most, self.older = most, {}
+
+    def lacking(self, keys: set) -> list:
+        """Start a batch that needs ``keys``; returns those whose results are to be added."""
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+        new = keys - self.keys()
+        held = new & self.older.keys()
+        self.update((k, self.older[k]) for k in held)
+        return list(new - held)

@@ -13,14 +13,13 @@ import base64
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import by_size
+from gridlens.llm.batches import Recent, by_size
 
 #: Classes: letter, number, other, apostrophe before one or two letters of a contraction, the last white
 #: space before something else (blank, or not), white space before white space or the end, gap between texts.
@@ -93,29 +92,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-class Pieces(dict):
-    """Token ids by slice; a slice that isn't held is merged pair by pair, lowest rank first."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> list[int]:
-        ranks, data = self.ranks, piece.encode()
-        parts = [data] if data in ranks else [data[i : i + 1] for i in range(len(data))]
-        if len(parts) > 512:
-            ids = _merge_long(parts, ranks)
-        else:
-            while len(parts) > 1:
-                rank, i = min((ranks.get(parts[i] + parts[i + 1], len(ranks)), i) for i in range(len(parts) - 1))
-                if rank == len(ranks):
-                    break
-                parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            ids = [ranks[p] for p in parts]
-        if len(self) >= MOST_CACHED:
-            self.clear()
-        if len(piece) < 256:
-            self[piece] = ids
-        return ids
+def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of a slice: neighbours are merged pair by pair, lowest rank first."""
+    if data in ranks:
+        return [ranks[data]]
+    parts = [data[i : i + 1] for i in range(len(data))]
+    if len(parts) > 512:
+        return _merge_long(parts, ranks)
+    none = len(ranks)
+    pairs = [ranks.get(data[i : i + 2], none) for i in range(len(data) - 1)]
+    while pairs and (rank := min(pairs)) < none:
+        i = pairs.index(rank)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        del pairs[i]
+        if i:
+            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+        if i < len(pairs):
+            pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
+    return [ranks[p] for p in parts]
 
 
 def _merge_long(parts: list[bytes], ranks: dict[bytes, int]) -> list[int]:
@@ -151,7 +145,7 @@ def encode(docs: DataFrame, rank_file: str, text_column: str = "text") -> DataFr
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(ranks.value)
+        known = Recent(MOST_CACHED)
         for batch in by_size(batches, "text"):
             text = "\0".join([*batch.column("text").fill_null("").to_pylist(), ""])
             points = np.frombuffer(text.encode("utf-32-le"), np.int32)
@@ -162,12 +156,14 @@ def encode(docs: DataFrame, rank_file: str, text_column: str = "text") -> DataFr
             keep[gaps] = False
             ends = np.r_[starts[1:], len(points)][keep[starts]]
             starts = starts[keep[starts]]
-            ids = [pieces[text[a:b]] for a, b in zip(starts.tolist(), ends.tolist())]
+            parts = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            known.update((p, np.array(merge(p.encode(), ranks.value), "<i4").tobytes()) for p in known.lacking(set(parts)))
+            ids = list(map(known.__getitem__, parts))
             slices = np.r_[0, np.searchsorted(starts, gaps)]
-            total = np.r_[0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))]
+            total = np.r_[0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)]
             row = np.repeat(np.arange(len(gaps)), np.diff(slices))
             columns = [
-                pa.ListArray.from_arrays(pa.array(total[slices].astype(np.int32)), pa.array(np.fromiter(chain.from_iterable(ids), np.int32, total[-1]))),
+                pa.ListArray.from_arrays(pa.array(total[slices].astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32))),
                 pa.ListArray.from_arrays(pa.array(slices.astype(np.int32)), pa.array((total[1:] - total[slices[row]]).astype(np.int32))),
             ]
             yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", "ids", "slice_ends"])

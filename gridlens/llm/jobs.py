@@ -6,6 +6,7 @@ Each job takes a Spark session and the folder and returns a DataFrame.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from gridlens.llm.near_duplicates import near_duplicate_groups
 from gridlens.llm.packing import pack
 from gridlens.llm.repeats import remove_repeats
 from gridlens.llm.secrets import find_secrets, listed
+from gridlens.llm.warc import read_archives, write_archives
+from gridlens.plans.store import new_run_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +34,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage of 20 words, and a hash of the rest."""
-    kept = remove_repeats(_documents(spark, folder), window=20)
+    kept = remove_repeats(_documents(spark, folder).select("doc_id", "text"), window=20)
     return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
@@ -66,3 +69,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = find_secrets(_documents(spark, folder), repository=F.col("doc_id"), owner=F.col("source"))
     counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then read the archives back: a catalogue with a row for each page."""
+    path = f"{new_run_dir(spark)}/archives"
+    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path, date=datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    records = read_archives(spark, path, payload=False)
+    page = [F.regexp_extract(c, r"urn:page:(-?\d+|)", 1).try_cast("bigint") for c in ("record_id", "refers_to")]
+    return records.select(page[0].alias("page_id"), "payload_bytes", F.substring("payload_digest", 6, 32).alias("payload_digest"), F.col("warc_type").alias("record_type"), page[1].alias("refers_to"), "damage")

@@ -10,6 +10,7 @@ depend on the number of documents; Spark then deals the pieces out by it.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridlens.llm.batches import by_size, text_key, utf8
+from gridlens.llm.batches import Recent, by_size, text_key, utf8
 from gridlens.plans.store import new_run_dir, write_table
 
 MOST_CACHED = 300_000
@@ -72,6 +73,10 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return plan
 
 
+def pack_ids(*ids: int) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise texts, end each with ``end_id``, and cut those longer than ``capacity``.
 
@@ -84,18 +89,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.encode_special_tokens = True
-        known: dict[bytes, list[int]] = {}
+        known = Recent(MOST_CACHED)
         for batch in by_size(batches, "text"):
             words = [t.split() for t in utf8(batch.column("text"))]
-            new = list(set(chain.from_iterable(words)) - known.keys())
-            if len(known) + len(new) > MOST_CACHED:
-                known = {}
-                new = list(set(chain.from_iterable(words)))
-            known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False))))
+            new = known.lacking(set(chain.from_iterable(words)))
+            for i in range(0, len(new), 4096):
+                encodings = tokenizer.encode_batch_fast([w.decode() for w in new[i : i + 4096]], add_special_tokens=False)
+                known.update((w, pack_ids(*e.ids)) for w, e in zip(new[i : i + 4096], encodings))
             out = []
             for row, own in enumerate(words):
-                ids = np.fromiter(chain(chain.from_iterable(map(known.__getitem__, own)), (end_id,)), "<u4")
-                out += [(row, k, a, len(part := ids[a : a + capacity]), zlib.crc32(part)) for k, a in enumerate(range(0, len(ids), capacity))]
+                ids = b"".join([*map(known.__getitem__, own), pack_ids(end_id)])
+                parts = (ids[a : a + 4 * capacity] for a in range(0, len(ids), 4 * capacity))
+                out += [(row, k, k * capacity, len(part) // 4, zlib.crc32(part)) for k, part in enumerate(parts)]
             row, *columns = map(np.array, zip(*out))
             columns = [pa.array(c, pa.int32() if k == 0 else pa.int64()) for k, c in enumerate(columns)]
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)), *columns], ["id", "text_key", "piece", "start", "length", "ids_crc32"])

@@ -149,9 +149,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.coalesce(F.col(id_column).cast("bigint"), F.lit(LAST_ID)).alias("id"),
         (text_key(F.col(text_column)).bitwiseAND(F.lit(LOW)) - (1 << 31)).alias("key"),
-        F.col(text_column).cast("string").alias("text"),
     )
-    found = repeated_windows(keyed, window)
+    text = F.col("row").getField(text_column).cast("string").alias("text")
+    found = repeated_windows(keyed.select("id", "key", text), window)
     spans = found.groupBy("id", F.shiftright("at", 32).alias("key")).agg(
         F.collect_list(F.col("at").bitwiseAND(F.lit(LOW)).cast("int")).alias("starts"), F.collect_list("repeats").alias("repeats")
     )
@@ -171,4 +171,4 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
             yield pa.RecordBatch.from_arrays(columns, ["row", "n_words", "n_removed", "kept_text"])
 
     row = keyed.schema["row"].dataType.simpleString()
-    return keyed.join(spans, ["id", "key"], "left").select("row", "text", "starts", "repeats").mapInArrow(cleaned, f"row {row}, n_words bigint, n_removed bigint, kept_text string")
+    return keyed.join(spans, ["id", "key"], "left").select("row", text, "starts", "repeats").mapInArrow(cleaned, f"row {row}, n_words bigint, n_removed bigint, kept_text string")
