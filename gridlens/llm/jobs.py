@@ -19,6 +19,7 @@ from gridlens.llm.packing import pack
 from gridlens.llm.repeats import remove_repeats
 from gridlens.llm.secrets import find_secrets, listed
 from gridlens.llm.warc import read_archives, write_archives
+from gridlens.llm.word_model import score_texts
 from gridlens.plans.store import new_run_dir
 
 
@@ -78,3 +79,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     records = read_archives(spark, path, payload=False)
     page = [F.regexp_extract(c, r"urn:page:(-?\d+|)", 1).try_cast("bigint") for c in ("record_id", "refers_to")]
     return records.select(page[0].alias("page_id"), "payload_bytes", F.substring("payload_digest", 6, 32).alias("payload_digest"), F.col("warc_type").alias("record_type"), page[1].alias("refers_to"), "damage")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents under a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return score_texts(_documents(spark, folder), training=~held_out).withColumn("held_out", held_out)
