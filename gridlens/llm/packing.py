@@ -10,6 +10,7 @@ depend on the number of documents; Spark then deals the pieces out by it.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 from gridlens.llm.batches import Recent, by_size, text_key, utf8
 from gridlens.plans.store import new_run_dir, write_table
 
-MOST_CACHED = 300_000
+MOST_CACHED = 200_000
 #: Pieces of one length are numbered in so many groups.
 GROUPS = 1024
 
@@ -87,10 +88,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.encode_special_tokens = True
         known = Recent(MOST_CACHED)
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", 2 << 20):
             words = [t.split() for t in utf8(batch.column("text"))]
             new = known.lacking(set(chain.from_iterable(words)))
             for i in range(0, len(new), 4096):
