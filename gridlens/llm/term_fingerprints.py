@@ -15,7 +15,7 @@ from gridlens.llm.batches import text_key
 
 SUBSETS = 16
 #: A longer text has its lexicon thinned to about this many terms.
-TERMS = 24
+TERMS = 16
 SPLIT = r"[\x20\x09-\x0D]+"
 
 
@@ -45,17 +45,17 @@ def fingerprint(docs: DataFrame, terms: DataFrame, text_columns: list[str], id_c
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in text_columns])
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in text_columns]
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(*map(text_key, text)).alias("key"), others.alias("row"), F.posexplode(F.array(*text)).alias("which", "text"))
+    rows = docs.select(F.xxhash64(id_column, *map(text_key, text)).alias("key"), others.alias("row"), F.posexplode(F.array(*text)).alias("which", "text"))
     thin = F.greatest(F.lit(0), F.floor(F.log2((F.length("text") + 1) / (8.0 * TERMS)))).cast("int")
     words = F.concat(F.array(F.lit(None).cast("string")), _terms(F.col("text")))
-    rows = rows.select("id", "key", "which", thin.alias("thin"), "row", text_key(F.col("text")).alias("text_key"), F.explode(words).alias("word"))
+    rows = rows.select("key", "which", thin.alias("thin"), "row", text_key(F.col("text")).alias("text_key"), F.explode(words).alias("word"))
     whole = F.col("word").isNull()
-    rows = rows.select("id", "key", "which", whole.alias("whole"), F.when(whole, F.col("row")).alias("row"), F.when(whole, F.col("text_key")).alias("text_key"), F.when(whole, F.xxhash64("id", "key", "which")).otherwise(F.xxhash64("word")).alias("term"), "thin")
+    rows = rows.select("key", "which", whole.alias("whole"), F.when(whole, F.col("row")).alias("row"), F.when(whole, F.col("text_key")).alias("text_key"), F.when(whole, F.xxhash64("key", "which")).otherwise(F.xxhash64("word")).alias("term"), "thin")
     rows = rows.where("whole or term & (shiftleft(1L, thin) - 1) = 0").drop("thin")
     known = rows.join(terms.withColumn("known", F.lit(True)), "term", "left").where("whole or known")
     sets = [F.sort_array(F.collect_set(F.when(~F.col("whole") & (F.col("which") == i), F.col("term")))).alias(f"terms_{i}") for i in range(len(text_columns))]
     keys = [F.max(F.when(F.col("which") == i, F.col("text_key"))).alias(f"text_{i}") for i in range(len(text_columns))]
-    found = known.groupBy("id", "key").agg(F.first("row", ignorenulls=True).alias("row"), *sets, *keys)
+    found = known.groupBy("key").agg(F.first("row", ignorenulls=True).alias("row"), *sets, *keys)
 
     def hashes(i: int) -> Column:
         subset = f"filter(terms_{i}, t -> (shiftrightunsigned(t, 40) & {SUBSETS - 1}) = s)"
