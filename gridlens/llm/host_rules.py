@@ -20,11 +20,11 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: What a document fails; the first two reject it whatever its host does.
 RULES = {
-    "few_words": F.expr("n_words < 10"),
-    "repetitive": F.expr("100 * n_repeat_words > 20 * n_words"),
-    "symbols": F.expr("10 * n_symbols > n_words"),
-    "long_words": F.expr("word_chars > 15 * n_words"),
-    "repeated_lines": F.expr("20 * n_dup_lines > n_words"),
+    "few_words": "n_words < 10",
+    "repetitive": "100 * n_repeat_words > 20 * n_words",
+    "symbols": "10 * n_symbols > n_words",
+    "long_words": "word_chars > 15 * n_words",
+    "repeated_lines": "20 * n_dup_lines > n_words",
 }
 BASE_RULES = ("few_words", "repetitive")
 
@@ -70,7 +70,7 @@ def judge_hosts(docs: DataFrame, host: Column, most_failures: float = 0.5, id_co
     ``kept`` for each row.
     """
     counts = text_counts(docs.select(F.col(id_column).alias("id"), host.cast("string").alias("host"), F.col(text_column).alias("text")))
-    judged = counts.select("row.id", "row.host", *COUNTS, *[r.alias(k) for k, r in RULES.items()])
+    judged = counts.select("row.id", "row.host", *COUNTS, *[F.expr(r).alias(k) for k, r in RULES.items()])
     judged = write_table(judged, f"{new_run_dir(docs.sparkSession)}/text-counts")
     hosts = judged.where("host is not null").groupBy("host").agg(F.count("*").alias("n"), *[F.sum(F.col(k).cast("double")).alias(k) for k in RULES])
     moments = hosts.agg(*[F.struct(F.avg(F.col(k) / F.col("n")).alias("mean"), F.var_pop(F.col(k) / F.col("n")).alias("spread")).alias(k) for k in RULES]).first()

@@ -36,7 +36,7 @@ def lexicon(docs: DataFrame, least_documents: int = 2, most_share: float = 0.02,
 
 
 def fingerprint(docs: DataFrame, terms: DataFrame, text_columns: list[str], id_column: str = "doc_id") -> DataFrame:
-    """Fingerprint one or more text columns of each row.
+    """Fingerprint up to eight text columns of each row.
 
     Returns ``row`` (a struct of the other columns) and an array of strings for each text
     column, under its name: a hash for each subset of the lexicon, empty if the text has
@@ -45,24 +45,25 @@ def fingerprint(docs: DataFrame, terms: DataFrame, text_columns: list[str], id_c
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in text_columns])
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in text_columns]
-    rows = docs.select(F.xxhash64(id_column, *map(text_key, text)).alias("key"), others.alias("row"), F.posexplode(F.array(*text)).alias("which", "text"))
+    rows = docs.select(F.xxhash64(id_column, *map(text_key, text)).alias("key"), F.struct(others.alias("others"), F.array(*map(text_key, text)).alias("texts")).alias("row"), F.posexplode(F.array(*text)).alias("which", "text"))
     thin = F.greatest(F.lit(0), F.floor(F.log2((F.length("text") + 1) / (8.0 * TERMS)))).cast("int")
-    words = F.concat(F.array(F.lit(None).cast("string")), _terms(F.col("text")))
-    rows = rows.select("key", "which", thin.alias("thin"), "row", text_key(F.col("text")).alias("text_key"), F.explode(words).alias("word"))
+    none = F.array(F.lit(None).cast("string"))
+    words = F.when(F.col("which") == 0, F.concat(none, _terms(F.col("text")))).otherwise(_terms(F.col("text")))
+    rows = rows.select("key", "which", thin.alias("thin"), "row", F.explode(words).alias("word"))
     whole = F.col("word").isNull()
-    rows = rows.select("key", "which", whole.alias("whole"), F.when(whole, F.col("row")).alias("row"), F.when(whole, F.col("text_key")).alias("text_key"), F.when(whole, F.xxhash64("key", "which")).otherwise(F.xxhash64("word")).alias("term"), "thin")
+    rows = rows.select("key", "which", whole.alias("whole"), F.when(whole, F.col("row")).alias("row"), F.when(whole, F.col("key")).otherwise(F.xxhash64("word")).alias("term"), "thin")
     rows = rows.where("whole or term & (shiftleft(1L, thin) - 1) = 0").drop("thin")
     known = rows.join(terms.withColumn("known", F.lit(True)), "term", "left").where("whole or known")
-    sets = [F.sort_array(F.collect_set(F.when(~F.col("whole") & (F.col("which") == i), F.col("term")))).alias(f"terms_{i}") for i in range(len(text_columns))]
-    keys = [F.max(F.when(F.col("which") == i, F.col("text_key"))).alias(f"text_{i}") for i in range(len(text_columns))]
-    found = known.groupBy("key").agg(F.first("row", ignorenulls=True).alias("row"), *sets, *keys)
+    tagged = F.when(~F.col("whole"), F.shiftleft("term", 3).bitwiseOR(F.col("which")))
+    found = known.groupBy("key").agg(F.first("row", ignorenulls=True).alias("row"), F.sort_array(F.collect_set(tagged)).alias("terms"))
 
     def hashes(i: int) -> Column:
-        subset = f"filter(terms_{i}, t -> (shiftrightunsigned(t, 40) & {SUBSETS - 1}) = s)"
-        each = F.expr(f"transform(sequence(0, {SUBSETS - 1}), s -> if(size({subset}) = 0, '', substring(hex(xxhash64(s, {subset})), -8)))")
-        return F.when(F.size(f"terms_{i}") > 0, F.concat(each, F.array(F.lit("")))).otherwise(F.concat(F.array_repeat(F.lit(""), SUBSETS), F.array(F.hex(f"text_{i}"))))
+        own = f"filter(terms, t -> (t & 7) = {i})"
+        subset = f"transform(filter({own}, t -> (shiftrightunsigned(t, 40) & {SUBSETS - 1}) = s), t -> shiftright(t, 3))"
+        each = F.expr(f"transform(sequence(0, {SUBSETS - 1}), s -> if(size({subset}) = 0, '', substring(hex(xxhash64(s, {subset})), -4)))")
+        return F.when(F.expr(f"exists(terms, t -> (t & 7) = {i})"), F.concat(each, F.array(F.lit("")))).otherwise(F.concat(F.array_repeat(F.lit(""), SUBSETS), F.array(F.hex(F.col("row.texts")[i]))))
 
-    return found.select("row", *[hashes(i).alias(c) for i, c in enumerate(text_columns)])
+    return found.select(F.col("row.others").alias("row"), *[hashes(i).alias(c) for i, c in enumerate(text_columns)])
 
 
 def likeness(a: Column, b: Column) -> Column:

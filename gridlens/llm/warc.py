@@ -138,7 +138,7 @@ def salvage(data: bytes) -> Iterator[dict]:
         except Damage as error:
             if gap is None:
                 gap, damage = at, str(error)
-            starts = (data.find(MEMBER, at + 1), data.find(b"\n" + VERSION, at) + 1)
+            starts = (data.find(MEMBER, at + 1), data.find(VERSION, at + 1))
             at = min((s for s in starts if s > at), default=len(data))
             continue
         if gap is not None:
