@@ -28,7 +28,7 @@ LETTER, NUMBER, OTHER, SHORT, LONG, BLANK, SPACE, SPACES, GAP = range(9)
 #: white space, and with one or two letters of a contraction to come.
 WHOLE, LETTERS, NUMBERS, OTHERS, AFTER_BLANK, IN_SPACES, ONE_MORE, TWO_MORE = range(8)
 BEGINS = np.array([LETTERS, NUMBERS, OTHERS, ONE_MORE, TWO_MORE, AFTER_BLANK, WHOLE, IN_SPACES, WHOLE], dtype=np.uint8)
-MOST_CACHED = 300_000
+MOST_CACHED = 600_000
 #: White space of the split pattern; Python's own also counts the four separators from U+001C.
 WHITE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from gridlens.llm.batches import Recent, by_size, text_key, utf8
 from gridlens.plans.store import new_run_dir, write_table
 
-MOST_CACHED = 200_000
+MOST_CACHED = 600_000
 #: Pieces of one length are numbered in so many groups.
 GROUPS = 1024
 
@@ -92,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.encode_special_tokens = True
         known = Recent(MOST_CACHED)
-        for batch in by_size(batches, "text", 2 << 20):
+        for batch in by_size(batches, "text"):
             words = [t.split() for t in utf8(batch.column("text"))]
             new = known.lacking(set(chain.from_iterable(words)))
             for i in range(0, len(new), 4096):
