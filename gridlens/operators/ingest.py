@@ -96,7 +96,10 @@ def load_cells(
     r = readings.select(*READING_COLUMNS).withColumn("workbook", workbook_of("source_file"))
     # One pattern finds the first four-digit run of the workbook's file name;
     # matching its text against the allowed years evaluates it once per row.
-    r = r.where(F.regexp_extract(F.col("workbook"), _NAME_YEAR, 1).isin(years_text))
+    # A workbook without a year can't be placed, so it stops the ingest.
+    year = F.regexp_extract(F.col("workbook"), _NAME_YEAR, 1)
+    refused = F.raise_error(F.concat(F.lit("no year in the name of load workbook "), F.col("workbook"))).cast("boolean")
+    r = r.where(F.when(year == "", refused).otherwise(year.isin(years_text)))
     codes = markets.select("market_id", "market_code")
     r = r.join(codes, "market_id", "left").withColumn(
         "zone", normalise_zone("zone_header", "market_code")

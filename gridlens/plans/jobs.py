@@ -445,7 +445,7 @@ def distinct_values(spark, folder):
 def ingestion_gate(spark, folder):
     s = MarketStudy(spark, folder, materialise=True)
     verdict = quality.ingestion_gate(s.generation, s.load, s.fuel_prices, s.event_load, s.markets)
-    return verdict
+    return write_table(verdict, f"{new_run_dir(spark)}/ingestion_gate")
 
 
 EXPORTS = (
