@@ -59,7 +59,6 @@ class Recent(dict):
         if len(self) > self.most:
             self.older = dict(self)
             self.clear()
-        new = keys - self.keys()
-        held = new & self.older.keys()
-        self.update((k, self.older[k]) for k in held)
-        return list(new - held)
+        new = [k for k in keys if k not in self]
+        self.update((k, self.older[k]) for k in new if k in self.older)
+        return [k for k in new if k not in self]

@@ -14,7 +14,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridlens.llm.batches import Recent, by_size, text_key, utf8
+from gridlens.llm.batches import by_size, text_key, utf8
 from gridlens.plans.store import new_run_dir, write_table
 
-MOST_CACHED = 600_000
+#: A task forgets the ids of words once it holds more than so many.
+MOST_CACHED = 1_000_000
 #: Pieces of one length are numbered in so many groups.
 GROUPS = 1024
 
@@ -78,6 +79,22 @@ def pack_ids(*ids: int) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def word_ids(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The packed ids of each word.
+
+    All words are encoded as one text with a mark after each, which is much faster than one by one.
+    Should the marks not come back as they went in, since a word has one too, each is encoded alone.
+    """
+    mark = tokenizer.encode("\0", add_special_tokens=False).ids
+    text = b" \0 ".join([*words, b""]).decode()
+    ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+    ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ids[:0]
+    if len(ends) != len(words):
+        return [pack_ids(*e.ids) for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+    packed, ends = ids.tobytes(), (4 * ends).tolist()
+    return [packed[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)]
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise texts, end each with ``end_id``, and cut those longer than ``capacity``.
 
@@ -91,16 +108,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.encode_special_tokens = True
-        known = Recent(MOST_CACHED)
+        known: dict[bytes, bytes] = {}
         for batch in by_size(batches, "text"):
+            if len(known) > MOST_CACHED:
+                known.clear()
             words = [t.split() for t in utf8(batch.column("text"))]
-            new = known.lacking(set(chain.from_iterable(words)))
+            flat = list(chain.from_iterable(words))
+            found = list(map(known.get, flat))
+            new = list({w for w, ids in zip(flat, found) if ids is None})
             for i in range(0, len(new), 4096):
-                encodings = tokenizer.encode_batch_fast([w.decode() for w in new[i : i + 4096]], add_special_tokens=False)
-                known.update((w, pack_ids(*e.ids)) for w, e in zip(new[i : i + 4096], encodings))
+                known.update(zip(new[i : i + 4096], word_ids(tokenizer, new[i : i + 4096])))
+            found = iter([known[w] if ids is None else ids for w, ids in zip(flat, found)] if new else found)
             out = []
             for row, own in enumerate(words):
-                ids = b"".join([*map(known.__getitem__, own), pack_ids(end_id)])
+                ids = b"".join([*islice(found, len(own)), pack_ids(end_id)])
                 parts = (ids[a : a + 4 * capacity] for a in range(0, len(ids), 4 * capacity))
                 out += [(row, k, k * capacity, len(part) // 4, zlib.crc32(part)) for k, part in enumerate(parts)]
             row, *columns = map(np.array, zip(*out))
