@@ -14,6 +14,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from gridlens.llm.batches import by_size, text_key, utf8
 from gridlens.plans.store import new_run_dir, write_table
 
-#: A task forgets the ids of words once it holds more than so many.
+#: A worker process forgets the ids of words once it holds more than so many.
 MOST_CACHED = 1_000_000
 #: Pieces of one length are numbered in so many groups.
 GROUPS = 1024
@@ -79,6 +80,15 @@ def pack_ids(*ids: int) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@lru_cache(maxsize=1)
+def tokenizer_and_known_words(vocabulary: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+    """The tokenizer and the packed ids of words met so far, which tasks of one worker process share."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return tokenizer, {}
+
+
 def word_ids(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     """The packed ids of each word.
 
@@ -105,10 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True
-        known: dict[bytes, bytes] = {}
+        tokenizer, known = tokenizer_and_known_words(vocabulary.value)
         for batch in by_size(batches, "text"):
             if len(known) > MOST_CACHED:
                 known.clear()
