@@ -1,42 +1,56 @@
 """CSV files whose header follows a few metadata lines.
 
-Spark's CSV reader cannot skip leading lines, and lines of a split file lose
-their position.  Each file is therefore read whole (``wholetext``, one row
-per file, so a file is never split), broken into numbered lines, and the
-lines after the preamble are parsed with ``from_csv`` as all-text fields.
+Spark's CSV reader cannot skip leading lines.  The files are therefore read as
+plain lines, which lets Spark split a large file over many tasks.  A line's place
+in its file follows from its place in its block and the number of lines in the
+blocks before.  Fields are kept as text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: A comma and the field after it: quoted with doubled quotes inside, or plain.
+FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 
-def read_preamble_csv(
-    spark: SparkSession, paths: str | list[str], skip: int = 4, max_columns: int = 256
-) -> DataFrame:
-    """One row per data line: ``source_file``, ``line`` (1 = first data
-    line), ``header`` and ``fields`` as arrays of text, positional."""
-    schema = ", ".join(f"c{i} string" for i in range(max_columns))
-    whole = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), "value"
-    )
-    lines = whole.select(
-        "source_file", F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")).alias("pos", "text")
-    ).where((F.col("pos") >= skip) & (F.trim("text") != ""))
-    parsed = lines.withColumn("_f", F.from_csv("text", schema)).withColumn(
-        "_all", F.array(*[F.col(f"_f.c{i}") for i in range(max_columns)])
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line as an array of text; blank fields are empty."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+    quoted = F.lit(r'(?s)^"(.*)"$')
+    return F.transform(
+        fields, lambda f: F.when(f.rlike('^"'), F.replace(F.regexp_replace(f, quoted, F.lit("$1")), F.lit('""'), F.lit('"'))).otherwise(f)
     )
-    # Header names are never empty, so the header's width is its count of
-    # non-NULL fields; data lines are cut to that width and keep NULL for
-    # empty fields, so positions hold.
-    header = parsed.where(F.col("pos") == skip).select(
-        "source_file", F.filter("_all", lambda x: x.isNotNull()).alias("header")
+
+
+def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``source_file``, ``pos`` (0 = first line of the file) and ``text`` of every line."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("text"),
     )
-    data = parsed.where(F.col("pos") > skip).select("source_file", (F.col("pos") - skip).alias("line"), "_all")
-    return data.join(header, "source_file", "left").select(
-        "source_file", "line", "header", F.slice("_all", 1, F.size("header")).alias("fields")
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("source_file", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    blocks = blocks.select("source_file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(blocks, ["source_file", "block"]).select("source_file", (F.col("id") + F.col("shift")).alias("pos"), "text")
+
+
+def read_preamble_csv(spark: SparkSession, paths: str | list[str], skip: int = 4) -> DataFrame:
+    """One row per data line: ``source_file``, ``line`` (1 = first data line), ``header`` and ``fields``.
+
+    Both arrays are positional and as wide as the header line, whose blank names
+    count.  Blank fields and those that a short line lacks are NULL.  Blank lines are left out.
+    """
+    lines = numbered_lines(spark, paths).where((F.col("pos") >= skip) & (F.trim("text") != ""))
+    header = lines.where(F.col("pos") == skip).select("source_file", csv_fields(F.col("text")).alias("header"))
+    data = lines.where(F.col("pos") > skip).select(
+        "source_file", (F.col("pos") - skip).cast("int").alias("line"), csv_fields(F.col("text")).alias("all_fields")
     )
+    fields = F.transform("header", lambda _, i: F.nullif(F.get("all_fields", i), F.lit("")))
+    return data.join(header, "source_file", "left").select("source_file", "line", "header", fields.alias("fields"))
 
 
 def price_rows(csv_lines: DataFrame) -> DataFrame:
