@@ -147,7 +147,7 @@ def analysis_gate(
     curve: DataFrame,
     annual_share: DataFrame,
     markets: DataFrame,
-    exports: DataFrame | None = None,
+    exports: Mapping[str, int],
     years: Sequence[int] = (2015, 2024),
     depth_years: Sequence[int] = (2019, 2024),
     min_prices: int = 50,
@@ -158,7 +158,8 @@ def analysis_gate(
     """Per market: thirteen rules on the analysis results (five non-empty
     outputs, ten years, seven fuels, growing renewable share, enough priced
     months, an event peak above ``min_peak_mw``, a deeper summer duck curve,
-    written exports, published views) and an overall verdict."""
+    written exports, published views) and an overall verdict.  ``exports`` gives the
+    number of rows in each written export."""
     lo, hi = years
     d0, d1 = depth_years
 
@@ -172,25 +173,15 @@ def analysis_gate(
         F.count_distinct("year").alias("_years"), F.count_distinct("fuel_type").alias("_fuels"), F.count("*").alias("_mix")
     )
     ev = event.groupBy("market_id").agg(F.max("demand_mw").alias("_peak"), F.count("*").alias("_ev"))
-    dp = (
-        curve.where(F.col("season") == "summer")
-        .groupBy("market_id")
-        .agg(
-            F.max(F.when(F.col("year") == d0, F.col("duck_curve_depth_mw"))).alias("_d0"),
-            F.max(F.when(F.col("year") == d1, F.col("duck_curve_depth_mw"))).alias("_d1"),
-            F.count("*").alias("_curve"),
-        )
+    depth = F.when(F.col("season") == "summer", F.col("duck_curve_depth_mw"))
+    dp = curve.groupBy("market_id").agg(
+        F.max(F.when(F.col("year") == d0, depth)).alias("_d0"),
+        F.max(F.when(F.col("year") == d1, depth)).alias("_d1"),
+        F.count("*").alias("_curve"),
     )
     m = markets.select("market_id")
     for part in (mx, counts(share, "_share"), counts(prices, "_prices"), ev, dp, a):
         m = m.join(part, "market_id", "left")
-    if exports is not None:
-        n_exp = exports.where(F.col("row_count") > 0).agg(F.count("*").alias("_exports"))
-        # A one-row total attached to every market row.
-        m = m.withColumn("_k", F.lit(1)).join(n_exp.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
-        exported = F.col("_exports") >= min_exports
-    else:
-        exported = F.lit(False)
     rules = {
         "mix_not_empty": F.col("_mix") > 0,
         "share_not_empty": F.col("_share") > 0,
@@ -203,7 +194,7 @@ def analysis_gate(
         "enough_gas_prices": F.col("_prices") > min_prices,
         "event_peak_above_threshold": F.col("_peak") > min_peak_mw,
         "summer_depth_grew": F.col("_d1") > F.col("_d0"),
-        "exports_written": exported,
+        "exports_written": F.lit(sum(n > 0 for n in exports.values()) >= min_exports),
         "views_published": F.lit(bool(views_published)),
     }
     return _rules(m, ["market_id"], rules)

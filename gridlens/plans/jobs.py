@@ -32,9 +32,8 @@ def _publish(df: DataFrame, name: str) -> DataFrame:
 def _export(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
     """Write ``df`` as headed CSV and return the export as read back."""
     path = f"{new_run_dir(spark, out_dir)}/exports/{name}"
-    n = write_csv(df, path)
-    log.info("exported %s: %d rows to %s", name, n, path)
-    return spark.read.schema(df.schema).option("header", True).csv(path)
+    log.info("exporting %s to %s", name, path)
+    return write_csv(df, path)
 
 
 # ---------------------------------------------------------------------------
@@ -448,18 +447,6 @@ def ingestion_gate(spark, folder):
     return write_table(verdict, f"{new_run_dir(spark)}/ingestion_gate")
 
 
-EXPORTS = (
-    "monthly_generation_mix",
-    "renewable_share_monthly",
-    "price_dataset",
-    "event_vs_baseline",
-    "duck_curve",
-    "scarcity_hours",
-    "curtailment_pressure",
-    "revenue_adequacy_index",
-)
-
-
 def export_frames(s: MarketStudy) -> dict[str, DataFrame]:
     return {
         "monthly_generation_mix": s.mix,
@@ -473,29 +460,35 @@ def export_frames(s: MarketStudy) -> dict[str, DataFrame]:
     }
 
 
-def publish_analysis_exports(spark, folder, out_dir: str | None = None):
+def _publish_exports(spark: SparkSession, s: MarketStudy, out_dir: str | None = None) -> dict[str, int]:
     """Write every main result as headed CSV, register a view of each and
     count the rows read back from each export."""
-    s = MarketStudy(spark, folder, materialise=True)
-    run = new_run_dir(spark, out_dir)
-    counts = []
+    run, counts = new_run_dir(spark, out_dir), {}
     for name, df in export_frames(s).items():
-        df.createOrReplaceTempView(name)
-        counts.append((name, write_csv(df, f"{run}/exports/{name}")))
-    return spark.createDataFrame(counts, "export_name string, row_count long")
+        counts[name] = write_csv(_publish(df, name), f"{run}/exports/{name}").count()
+    return counts
 
 
-def analysis_gate(spark, folder):
+def publish_analysis_exports(spark, folder, out_dir: str | None = None):
+    """The main results as views and headed CSV, with the row count of each export."""
+    counts = _publish_exports(spark, MarketStudy(spark, folder, materialise=True), out_dir)
+    return spark.createDataFrame(list(counts.items()), "export_name string, row_count long")
+
+
+def analysis_gate(spark, folder, out_dir: str | None = None):
+    """Publish the main results, then judge them and their exports by market."""
     s = MarketStudy(spark, folder, materialise=True)
-    views = all(spark.catalog.tableExists(v) for v in EXPORTS[:5])
+    exports = _publish_exports(spark, s, out_dir)
+    views = all(spark.catalog.tableExists(name) for name in exports)
     return quality.analysis_gate(
-        s.mix, s.share, s.price_data, s.event, s.duck, s.annual_share, s.markets, views_published=views
+        s.mix, s.share, s.price_data, s.event, s.duck, s.annual_share, s.markets, exports, views_published=views
     )
 
 
 def quality_report(spark, folder, out_dir: str | None = None):
     """Coverage, null, fuel-distribution, share-sum, range and year-coverage
-    checks as one long report table, saved as Parquet."""
+    checks as one long report table, saved as Parquet.  Figures stand in
+    ``value``; the earliest and latest time of a table in ``time``."""
     s = MarketStudy(spark, folder, materialise=True)
     cov = quality.coverage_profile(
         {
@@ -512,8 +505,14 @@ def quality_report(spark, folder, out_dir: str | None = None):
             "table_name",
             F.inline(
                 F.array(
-                    F.struct(F.lit("row_count").alias("metric"), F.col("row_count").cast("double").alias("value")),
-                    F.struct(F.lit("distinct_years").alias("metric"), F.col("distinct_years").cast("double").alias("value")),
+                    *[
+                        F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"), F.lit(None).cast("timestamp_ntz").alias("time"))
+                        for c in ("row_count", "distinct_years")
+                    ],
+                    *[
+                        F.struct(F.lit(c).alias("metric"), F.lit(None).cast("double").alias("value"), F.col(c).alias("time"))
+                        for c in ("earliest", "latest")
+                    ],
                 )
             ),
         ).withColumnRenamed("table_name", "subject"),
@@ -582,5 +581,5 @@ def quality_report(spark, folder, out_dir: str | None = None):
     )
     report = parts[0]
     for p in parts[1:]:
-        report = report.unionByName(p)
+        report = report.unionByName(p, allowMissingColumns=True)
     return write_table(report, f"{new_run_dir(spark, out_dir)}/quality_report", ("section",))

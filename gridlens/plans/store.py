@@ -45,9 +45,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return back.select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str) -> int:
-    """Write headed CSV (replacing earlier output) and count the data rows
-    read back."""
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write headed CSV (replacing earlier output at ``path``) and read it back."""
     df.write.mode("overwrite").option("header", True).csv(path)
-    back = df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
-    return back.count()
+    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)

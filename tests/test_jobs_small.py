@@ -106,3 +106,29 @@ def test_rollover_moves_only_midnight_rows_by_a_day(spark, data_dir):
     want = F.when(midnight, F.timestamp_add("DAY", F.lit(1), F.col("a"))).otherwise(F.col("a"))
     assert j.where(F.col("a").isNull() | F.col("b").isNull() | (F.col("b") != want)).count() == 0
     assert j.where(midnight).count() > 0
+
+
+def test_analysis_gate_passes_one_market_and_fails_each_rule(spark):
+    fuels = ["coal", "hydro", "natural_gas", "nuclear", "other", "solar", "wind"]
+    mix = [(1, y, f) for y in range(2015, 2025) for f in fuels] + [(2, 2015, "coal")]
+    mix = spark.createDataFrame(mix, "market_id long, year int, fuel_type string")
+    share = spark.createDataFrame([(1,), (2,)], "market_id long")
+    prices = spark.createDataFrame([(1,)] * 51 + [(2,)] * 50, "market_id long")
+    event = spark.createDataFrame([(1, 60_001.0), (2, 60_000.0)], "market_id long, demand_mw double")
+    curve = [(1, 2019, "summer", 5.0), (1, 2024, "summer", 6.0), (1, 2019, "winter", 9.0), (2, 2019, "winter", 1.0), (2, 2024, "winter", 2.0)]
+    curve = spark.createDataFrame(curve, "market_id long, year int, season string, duck_curve_depth_mw double")
+    annual = spark.createDataFrame([(1, 2015, 10.0), (1, 2024, 11.0), (2, 2015, 10.0), (2, 2024, 10.0)], "market_id long, year int, renewable_pct double")
+    markets = spark.createDataFrame([(1,), (2,), (3,)], "market_id long")
+
+    def judge(exports, views):
+        rows = quality.analysis_gate(mix, share, prices, event, curve, annual, markets, exports, views_published=views).collect()
+        return {(r["market_id"], r["rule"]): r["passed"] for r in rows}
+
+    got = judge({"a": 1, "b": 1, "c": 1, "d": 9}, True)
+    rules = [rule for market, rule in got if market == 1]
+    not_empty = {r for r in rules if r.endswith("_not_empty")}
+    assert len(rules) == 14 and len(not_empty) == 5 and all(got[1, r] for r in rules)
+    assert {r for r in rules if got[2, r]} == not_empty | {"exports_written", "views_published"}
+    assert {r for r in rules if got[3, r]} == {"exports_written", "views_published"}
+    got = judge({"a": 1, "b": 1, "c": 1, "d": 0}, False)
+    assert {r for r in rules if not got[1, r]} == {"exports_written", "views_published", "overall"}
