@@ -123,8 +123,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             flat = list(chain.from_iterable(words))
             found = list(map(known.get, flat))
             new = list({w for w, ids in zip(flat, found) if ids is None})
-            for i in range(0, len(new), 4096):
-                known.update(zip(new[i : i + 4096], word_ids(tokenizer, new[i : i + 4096])))
+            for i in range(0, len(new), 512):
+                known.update(zip(new[i : i + 512], word_ids(tokenizer, new[i : i + 512])))
             found = iter([known[w] if ids is None else ids for w, ids in zip(flat, found)] if new else found)
             out = []
             for row, own in enumerate(words):

@@ -2,6 +2,7 @@
 
 import math
 import os
+from pathlib import Path
 import re
 from collections import Counter
 
@@ -14,7 +15,7 @@ from gridlens.llm.components import connected_components
 from gridlens.llm.host_rules import judge_hosts
 from gridlens.llm.language import fit_languages, identify_language
 from gridlens.llm.near_duplicates import fingerprint, near_duplicate_groups
-from gridlens.llm.packing import pack, plan_sequences
+from gridlens.llm.packing import pack, pack_ids, plan_sequences, tokenizer_and_known_words, word_ids
 from gridlens.llm.repeats import remove_repeats
 from gridlens.llm.secrets import find_secrets, listed
 from gridlens.llm.term_fingerprints import fingerprint as term_fingerprint
@@ -176,3 +177,10 @@ def test_term_fingerprints_of_equal_texts_are_equal(docs):
     pairs = docs.select("doc_id", "text", F.col("text").alias("other"))
     found = term_fingerprint(pairs, lexicon(docs, most_share=0.5), ["text", "other"]).select("text", "other", likeness(F.col("text"), F.col("other")).alias("near")).collect()
     assert len(found) == len(set(ROWS)) and all(r["text"] == r["other"] and r["near"] == 1 for r in found)
+
+
+def test_words_encoded_jointly_have_their_own_ids():
+    tokenizer, _ = tokenizer_and_known_words(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
+    for words in (["don't", "Ünïcode", "12,5", "́", "字"], ["a\0", "\0", "b"], []):
+        alone = [pack_ids(*tokenizer.encode(w, add_special_tokens=False).ids) for w in words]
+        assert word_ids(tokenizer, [w.encode() for w in words]) == alone
