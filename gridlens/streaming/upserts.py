@@ -4,8 +4,8 @@ Each job reads deliveries with Structured Streaming and handles every
 micro-batch in ``foreachBatch``:
 
 1. the batch is appended to a *history* folder partitioned by an upsert
-   partition and the batch id, with dynamic partition overwrite, so a
-   replayed batch rewrites exactly its own files (idempotent);
+   partition, the feed and the batch id, with dynamic partition overwrite,
+   so a replayed batch rewrites exactly its own files (idempotent);
 2. the partitions the batch touches are rebuilt from the whole history of
    those partitions with the same batch operators the one-off ingest uses
    (latest delivery per key wins, wherever it arrived);
@@ -16,12 +16,16 @@ Progress is the stream's checkpoint (offsets and commits), so a stopped job
 restarts at the next uncommitted batch; a batch replayed after a failure
 rewrites the same history files and the same partitions.  Upsert
 partitions are chosen so that every key lives in exactly one of them
-(workbook year for load cells, a hash bucket for outages), which makes the
-rebuild of a touched partition exact.
+(year and hash bucket of the workbook for load cells, a hash bucket for
+outages), which makes the rebuild of a touched partition exact.
+
+Several feeds, each with its own checkpoint, can fill one table if they run
+one after another: the history is kept by feed and batch.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,31 +39,41 @@ _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 def _write_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("overwrite").options(**_DYNAMIC).partitionBy(*cols).parquet(path)
+    """Replace the partitions that ``df`` has rows for, in files of a good size."""
+    df.hint("rebalance", *cols).write.mode("overwrite").options(**_DYNAMIC).partitionBy(*cols).parquet(path)
 
 
-def _touched(df: DataFrame, col: str) -> list:
-    """Distinct upsert-partition values of a batch (a handful of years or
-    buckets, never rows)."""
-    return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
+def _record(batch: DataFrame, batch_id: int, checkpoint: str, history: str, *parts: str) -> None:
+    """Add a micro-batch to the history; the checkpoint tells its feed from others."""
+    feed = f"feed-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}"
+    tagged = batch.withColumns({"feed": F.lit(feed), "batch_id": F.lit(batch_id)})
+    _write_partitions(tagged, history, *parts, "feed", "batch_id")
 
 
 def upsert_batch(
     batch: DataFrame,
     batch_id: int,
+    checkpoint: str,
     history: str,
     table: str,
-    part_col: str,
+    parts: tuple[str, ...],
     rebuild: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Record one micro-batch and rebuild the table partitions it touches."""
-    spark = batch.sparkSession
-    _write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), history, part_col, "batch_id")
-    touched = _touched(batch, part_col)
+) -> DataFrame | None:
+    """Record one micro-batch and rebuild the table partitions it touches.
+
+    ``rebuild`` must return a row for every partition it gets, since a
+    partition without rows would keep its old ones.  Returns the rebuilt
+    partitions as stored, or None for an empty batch.
+    """
+    spark, part = batch.sparkSession, F.concat_ws("/", *parts)
+    _record(batch, batch_id, checkpoint, history, *parts)
+    # Names of partitions, never rows.
+    touched = [r[0] for r in batch.select(part).distinct().collect()]
     if not touched:
-        return
-    hist = spark.read.parquet(history).where(F.col(part_col).isin(touched)).drop("batch_id")
-    _write_partitions(rebuild(hist), table, part_col)
+        return None
+    rebuilt = rebuild(spark.read.parquet(history).where(part.isin(touched)).drop("feed", "batch_id"))
+    _write_partitions(rebuilt, table, *parts)
+    return spark.read.schema(rebuilt.schema).parquet(table).where(part.isin(touched))
 
 
 def _run(
@@ -77,30 +91,41 @@ def _run(
 # ---------------------------------------------------------------------------
 # Load cells
 
-LOAD_PART = "workbook_year"
+LOAD_PARTS = ("workbook_year", "workbook_bucket")
 
 
-def with_workbook_year(df: DataFrame, path_col: str = "source_file") -> DataFrame:
-    """The upsert partition of a load cell: its workbook's file-name year."""
-    year = F.regexp_extract(workbook_of(path_col), ingest._NAME_YEAR, 1)
-    return df.withColumn(LOAD_PART, F.when(year != "", year.cast("int")))
+def with_workbook_parts(df: DataFrame, buckets: int, path_col: str = "source_file") -> DataFrame:
+    """The upsert partition of a load cell: its workbook's file-name year and hash bucket.
+
+    A workbook without a year in its name stops the stream.
+    """
+    workbook = workbook_of(path_col)
+    year = F.regexp_extract(workbook, ingest._NAME_YEAR, 1)
+    refused = F.raise_error(F.concat(F.lit("no year in the name of load workbook "), workbook)).cast("int")
+    bucket = F.pmod(F.xxhash64(workbook), F.lit(buckets)).cast("int")
+    return df.withColumns(dict(zip(LOAD_PARTS, (F.when(year == "", refused).otherwise(year.cast("int")), bucket))))
 
 
-def rebuild_load(markets: DataFrame, rollover: bool = False) -> Callable[[DataFrame], DataFrame]:
-    """Clean load rows of a set of workbook years, tagged with that year."""
+def rebuild_load(markets: DataFrame, buckets: int, rollover: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """Merged load cells of a set of upsert partitions.
+
+    Rejected cells stay, with their ``reason``: so a partition whose readings
+    are all withdrawn still replaces the one before.
+    """
 
     def rebuild(cells: DataFrame) -> DataFrame:
-        merged = ingest.load_cells(cells.drop(LOAD_PART), markets, rollover=rollover)
-        rows = ingest.load_rows(merged.where(F.col("reason").isNull()), extra=("workbook",))
-        return with_workbook_year(rows, "workbook").drop("workbook")
+        merged = ingest.load_cells(cells.drop(*LOAD_PARTS), markets, rollover=rollover)
+        rows = ingest.load_rows(merged, extra=("workbook", "reason"))
+        return with_workbook_parts(rows, buckets, "workbook").drop("workbook")
 
     return rebuild
 
 
-def monthly_partials(load: DataFrame) -> DataFrame:
-    """Mergeable monthly statistics of load rows per workbook year."""
-    return load.groupBy(LOAD_PART, "market_id", "zone", "year", "month").agg(
-        F.count("*").alias("n_rows"), F.sum("load_mw").alias("sum_mw"), F.max("load_mw").alias("max_mw")
+def monthly_partials(cells: DataFrame) -> DataFrame:
+    """Mergeable monthly statistics of stored load cells per upsert partition; rejected cells count as none."""
+    load = F.when(F.col("reason").isNull(), F.col("load_mw"))
+    return cells.groupBy(*LOAD_PARTS, "market_id", "zone", "year", "month").agg(
+        F.count(load).alias("n_rows"), F.sum(load).alias("sum_mw"), F.max(load).alias("max_mw")
     )
 
 
@@ -112,37 +137,38 @@ def load_stream_upsert(
     rollover: bool = False,
     with_monthly: bool = True,
     available_now: bool = True,
+    buckets: int = 4,
 ) -> StreamingQuery:
     """Keep the clean load table (and monthly statistics) current from a
     stream of load cells.
 
-    Tables under ``out_dir``: ``history`` (every delivery), ``load`` (clean
-    rows, partitioned by workbook year) and ``monthly_parts`` (mergeable
-    monthly partials, same partitions).  A revision landing months later
-    rewrites the workbook year it belongs to; no lateness limit drops it.
+    Tables under ``out_dir``: ``history`` (every delivery), ``load`` (merged
+    cells, rejected ones with a ``reason``) and ``monthly_parts`` (mergeable
+    monthly partials), all partitioned by year and bucket of the workbook.
+    A revision landing months later rewrites the bucket its workbook belongs
+    to; no lateness limit drops it.  Choose ``buckets`` so that one holds a
+    few hundred MB, and keep it for the life of the table.
     """
     history, table, parts = f"{out_dir}/history", f"{out_dir}/load", f"{out_dir}/monthly_parts"
-    rebuild = rebuild_load(markets, rollover)
+    rebuild = rebuild_load(markets, buckets, rollover)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = with_workbook_year(batch).where(F.col(LOAD_PART).isNotNull())
-        upsert_batch(tagged, batch_id, history, table, LOAD_PART, rebuild)
-        if with_monthly:
-            touched = _touched(tagged, LOAD_PART)
-            if touched:
-                rows = batch.sparkSession.read.parquet(table).where(F.col(LOAD_PART).isin(touched))
-                _write_partitions(monthly_partials(rows), parts, LOAD_PART)
+        tagged = with_workbook_parts(batch, buckets)
+        cells = upsert_batch(tagged, batch_id, checkpoint, history, table, LOAD_PARTS, rebuild)
+        if with_monthly and cells is not None:
+            _write_partitions(monthly_partials(cells), parts, *LOAD_PARTS)
 
     return _run(stream, handle, checkpoint, available_now, "load_stream_upsert")
 
 
 def maintained_load(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/load").select(*ingest.LOAD_COLUMNS)
+    """Clean load rows as the stream left them."""
+    return spark.read.parquet(f"{out_dir}/load").where("reason is null").select(*ingest.LOAD_COLUMNS)
 
 
 def maintained_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Monthly statistics per market and zone merged across workbook years."""
-    p = spark.read.parquet(f"{out_dir}/monthly_parts")
+    """Monthly statistics per market and zone merged across workbooks."""
+    p = spark.read.parquet(f"{out_dir}/monthly_parts").where("n_rows > 0")
     out = p.groupBy("market_id", "zone", "year", "month").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("sum_mw").alias("_s"), F.max("max_mw").alias("max_load_mw")
     )
@@ -174,7 +200,7 @@ def outage_stream_latest(
         return with_outage_bucket(latest, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(with_outage_bucket(batch, buckets), batch_id, history, table, OUTAGE_PART, rebuild)
+        upsert_batch(with_outage_bucket(batch, buckets), batch_id, checkpoint, history, table, (OUTAGE_PART,), rebuild)
 
     return _run(stream, handle, checkpoint, available_now, "outage_stream_latest")
 
@@ -202,10 +228,8 @@ def generation_release_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").options(**_DYNAMIC).partitionBy(
-            "batch_id"
-        ).parquet(history)
-        reports = spark.read.parquet(history).drop("batch_id")
+        _record(batch, batch_id, checkpoint, history)
+        reports = spark.read.parquet(history).drop("feed", "batch_id")
         ingest.clean_generation(reports, markets).write.mode("overwrite").partitionBy("year").parquet(table)
 
     return _run(stream, handle, checkpoint, available_now, "generation_release_stream")
