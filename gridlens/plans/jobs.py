@@ -78,7 +78,8 @@ def ingest_load_tables(spark, folder, rollover: bool = False, out_dir: str | Non
         F.coalesce(F.col("reason"), F.lit("ok")).alias("status"),
     )
     base = f"{new_run_dir(spark, out_dir)}/load_cells"
-    staged.write.mode("overwrite").partitionBy("status", "year").parquet(base)
+    # Rows arrive dealt by cell; without the rebalance each task would write a file per year.
+    staged.hint("rebalance", "status", "year").write.mode("overwrite").partitionBy("status", "year").parquet(base)
     load = spark.read.parquet(f"{base}/status=ok").select(*ingest.LOAD_COLUMNS)
     rejected = (
         spark.read.parquet(base)
@@ -107,7 +108,9 @@ def ingest_load_rollover(spark, folder):
 
 
 def load_rejected_cells(spark, folder):
-    return ingest_load_tables(spark, folder)[1]
+    """The quarantine alone, without storing the load table."""
+    rejected = ingest.rejected_rows(MarketStudy(spark, folder).load_cells)
+    return write_table(rejected, f"{new_run_dir(spark)}/load_rejected")
 
 
 def ingest_generation(spark, folder, out_dir: str | None = None):
