@@ -27,6 +27,8 @@ RULES = {
     "repeated_lines": "20 * n_dup_lines > n_words",
 }
 BASE_RULES = ("few_words", "repetitive")
+#: The documents of one host meet its verdict in so many groups, so that a large host isn't one task's work.
+GROUPS = 64
 
 
 def _without(text: bytes, drop: bytes) -> int:
@@ -82,4 +84,6 @@ def judge_hosts(docs: DataFrame, host: Column, most_failures: float = 0.5, id_co
     rates = hosts.select("host", F.greatest(*shrunk).alias("host_rate"))
     base = F.expr(" or ".join(BASE_RULES))
     passes = ~base & (F.coalesce("host_rate", F.lit(0.0)) <= most_failures)
-    return judged.join(rates, "host", "left").select(F.col("id").alias(id_column), "host", *COUNTS, base.alias("base_failed"), "host_rate", passes.alias("kept"))
+    judged = judged.withColumn("part", F.pmod(F.xxhash64("id", *COUNTS), F.lit(GROUPS)).cast("int"))
+    rates = rates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    return judged.join(rates, ["host", "part"], "left").select(F.col("id").alias(id_column), "host", *COUNTS, base.alias("base_failed"), "host_rate", passes.alias("kept"))
