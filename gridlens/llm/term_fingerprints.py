@@ -2,8 +2,9 @@
 
 Terms in a band of inverse document frequency form the lexicon. It is split at
 random into subsets, and a document's fingerprint has for each subset a hash of
-the document's sorted distinct terms in it. Texts that share much of their wording
-agree in some subsets. All of it is DataFrame expressions.
+the document's sampled terms in it. Where it has none, its more frequent terms
+stand in, so that the copies in a large group keep the wording they share. Texts
+that share much of their wording agree in some subsets. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -24,24 +25,25 @@ def _terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, least_documents: int = 2, most_share: float = 0.02, text_column: str = "text") -> DataFrame:
-    """Hashes (``term``) of the terms that at least ``least_documents`` and at most the share ``most_share`` of documents have.
+    """Hashes (``term``) of the terms that at least ``least_documents`` documents have, and whether more than the share ``most_share`` have them (``frequent``).
 
-    In inverse document frequency, ln(documents / documents with the term), that is the band from
+    In inverse document frequency, ln(documents / documents with the term), the others are the band from
     ln(1 / most_share) to ln(documents / least_documents). In a small corpus the upper
     bound is never below ``least_documents``.
     """
     most = max(least_documents, int(docs.count() * most_share))
     terms = docs.select(F.explode(_terms(F.col(text_column).cast("string"))).alias("word")).where("word <> ''")
-    return terms.select(F.xxhash64("word").alias("term")).groupBy("term").count().where(F.col("count").between(least_documents, most)).select("term")
+    return terms.select(F.xxhash64("word").alias("term")).groupBy("term").count().where(F.col("count") >= least_documents).select("term", (F.col("count") > most).alias("frequent"))
 
 
 def fingerprint(docs: DataFrame, terms: DataFrame, text_columns: list[str], id_column: str = "doc_id") -> DataFrame:
     """Fingerprint up to eight text columns of each row.
 
     Returns ``row`` (a struct of the other columns) and an array of strings for each text
-    column, under its name: a hash for each subset of the lexicon, empty if the text has
-    no term of it. If it has none at all, a hash of the text stands in the last place.
-    Null texts count as empty. Repeated rows (by id and texts) give one row.
+    column, under its name: a hash for each subset of the lexicon, of the text's terms in the
+    band or else of its frequent ones, empty if it has neither. If all are empty, a hash of
+    the text stands in the last place. Null texts count as empty. Repeated rows (by id and
+    texts) give one row.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in text_columns])
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in text_columns]
@@ -51,19 +53,27 @@ def fingerprint(docs: DataFrame, terms: DataFrame, text_columns: list[str], id_c
     words = F.when(F.col("which") == 0, F.concat(none, _terms(F.col("text")))).otherwise(_terms(F.col("text")))
     rows = rows.select("key", "which", thin.alias("thin"), "row", F.explode(words).alias("word"))
     whole = F.col("word").isNull()
-    rows = rows.select("key", "which", whole.alias("whole"), F.when(whole, F.col("row")).alias("row"), F.when(whole, F.col("key")).otherwise(F.xxhash64("word")).alias("term"), "thin")
-    rows = rows.where("whole or term & (shiftleft(1L, thin) - 1) = 0").drop("thin")
-    known = rows.join(terms.withColumn("known", F.lit(True)), "term", "left").where("whole or known")
-    tagged = F.when(~F.col("whole"), F.shiftleft("term", 3).bitwiseOR(F.col("which")))
-    found = known.groupBy("key").agg(F.first("row", ignorenulls=True).alias("row"), F.sort_array(F.collect_set(tagged)).alias("terms"))
+    rows = rows.select("key", "which", F.when(whole, F.col("row")).alias("row"), F.when(whole, F.col("key")).otherwise(F.xxhash64("word")).alias("term"), "thin")
+    rows = rows.where("row is not null or term & (shiftleft(1L, thin) - 1) = 0").drop("thin")
+    known = rows.join(terms, "term", "left").where("row is not null or frequent is not null")
+    # A place is a subset of one text column's terms, in the band or frequent. Its terms' hashes are summed, so no task holds a text's terms.
+    place = F.expr(f"if(row is null, (which * 2 + int(frequent)) * {SUBSETS} + int(shiftrightunsigned(term, 40) & {SUBSETS - 1}), -1)")
+    known = known.select("key", "row", place.alias("place"), F.expr("if(row is null, term & 16777215, 1)").alias("part")).repartition("key")
+    sums = known.groupBy("key", "place", "row").agg(F.sum("part").alias("total"))
+    copies, total = F.sum(F.when(F.col("place") < 0, F.col("total"))), F.when(F.col("place") >= 0, F.struct("place", "total"))
+    found = sums.groupBy("key").agg(F.first("row", ignorenulls=True).alias("row"), copies.alias("copies"), F.map_from_entries(F.collect_list(total)).alias("totals"))
 
     def hashes(i: int) -> Column:
-        own = f"filter(terms, t -> (t & 7) = {i})"
-        subset = f"transform(filter({own}, t -> (shiftrightunsigned(t, 40) & {SUBSETS - 1}) = s), t -> shiftright(t, 3))"
-        each = F.expr(f"transform(sequence(0, {SUBSETS - 1}), s -> if(size({subset}) = 0, '', substring(hex(xxhash64(s, {subset})), -4)))")
-        return F.when(F.expr(f"exists(terms, t -> (t & 7) = {i})"), F.concat(each, F.array(F.lit("")))).otherwise(F.concat(F.array_repeat(F.lit(""), SUBSETS), F.array(F.hex(F.col("row.texts")[i]))))
+        first = 2 * i * SUBSETS
+        total = f"coalesce(totals[{first} + s], totals[{first + SUBSETS} + s]) div copies"  # repeated rows add up
+        return F.expr(f"transform(sequence(0, {SUBSETS - 1}), s -> if({total} is null, '', substring(hex(xxhash64(s, {total})), -4)))")
 
-    return found.select(F.col("row.others").alias("row"), *[hashes(i).alias(c) for i, c in enumerate(text_columns)])
+    def complete(i: int, c: str) -> Column:
+        whole = F.concat(F.array_repeat(F.lit(""), SUBSETS), F.array(F.hex(F.col("row.texts")[i])))
+        return F.when(F.exists(c, lambda h: h != ""), F.concat(c, F.array(F.lit("")))).otherwise(whole).alias(c)
+
+    found = found.select("row", *[hashes(i).alias(c) for i, c in enumerate(text_columns)])
+    return found.select(F.col("row.others").alias("row"), *[complete(i, c) for i, c in enumerate(text_columns)])
 
 
 def likeness(a: Column, b: Column) -> Column:

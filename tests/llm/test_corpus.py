@@ -179,6 +179,17 @@ def test_term_fingerprints_of_equal_texts_are_equal(docs):
     assert len(found) == len(set(ROWS)) and all(r["text"] == r["other"] and r["near"] == 1 for r in found)
 
 
+def test_near_copies_in_a_large_group_stay_alike(spark):
+    words = [[f"w{i * 7 % 997}x{j}" for j in range(60)] for i in range(200)]
+    shared = [f"shared{j}" for j in range(60)]
+    copies = [[*shared[:i % 50], f"w{i * 7 % 997}x1", f"w{i * 7 % 997}x2", *shared[i % 50 + 2 :]] for i in range(100)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([*words, *copies])], "doc_id long, text string")
+    prints = term_fingerprint(docs, lexicon(docs), ["text"]).select("row.doc_id", "text")
+    following = prints.select((F.col("doc_id") - 1).alias("doc_id"), F.col("text").alias("next"))
+    near = {r["doc_id"]: r["near"] for r in prints.join(following, "doc_id").select("doc_id", likeness(F.col("text"), F.col("next")).alias("near")).collect()}
+    assert min(near[i] for i in range(200, 299)) >= 0.5 and max(near[i] for i in range(199)) == 0
+
+
 def test_words_encoded_jointly_have_their_own_ids():
     tokenizer, _ = tokenizer_and_known_words(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
     for words in (["don't", "Ünïcode", "12,5", "́", "字"], ["a\0", "\0", "b"], []):
