@@ -2,7 +2,7 @@
 
 Terms in a band of inverse document frequency form the lexicon. It is split at
 random into subsets, and a document's fingerprint has for each subset a hash of
-the document's sampled terms in it. Where it has none, its more frequent terms
+all the document's distinct terms in it. Where it has none, its more frequent terms
 stand in, so that the copies in a large group keep the wording they share. Texts
 that share much of their wording agree in some subsets. All of it is DataFrame expressions.
 """
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from gridlens.llm.batches import text_key
 
 SUBSETS = 16
-#: A longer text has its lexicon thinned to about this many terms.
-TERMS = 16
 SPLIT = r"[\x20\x09-\x0D]+"
 
 
@@ -48,13 +46,11 @@ def fingerprint(docs: DataFrame, terms: DataFrame, text_columns: list[str], id_c
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in text_columns])
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in text_columns]
     rows = docs.select(F.xxhash64(id_column, *map(text_key, text)).alias("key"), F.struct(others.alias("others"), F.array(*map(text_key, text)).alias("texts")).alias("row"), F.posexplode(F.array(*text)).alias("which", "text"))
-    thin = F.greatest(F.lit(0), F.floor(F.log2((F.length("text") + 1) / (8.0 * TERMS)))).cast("int")
     none = F.array(F.lit(None).cast("string"))
     words = F.when(F.col("which") == 0, F.concat(none, _terms(F.col("text")))).otherwise(_terms(F.col("text")))
-    rows = rows.select("key", "which", thin.alias("thin"), "row", F.explode(words).alias("word"))
+    rows = rows.select("key", "which", "row", F.explode(words).alias("word"))
     whole = F.col("word").isNull()
-    rows = rows.select("key", "which", F.when(whole, F.col("row")).alias("row"), F.when(whole, F.col("key")).otherwise(F.xxhash64("word")).alias("term"), "thin")
-    rows = rows.where("row is not null or term & (shiftleft(1L, thin) - 1) = 0").drop("thin")
+    rows = rows.select("key", "which", F.when(whole, F.col("row")).alias("row"), F.when(whole, F.col("key")).otherwise(F.xxhash64("word")).alias("term"))
     known = rows.join(terms, "term", "left").where("row is not null or frequent is not null")
     # A place is a subset of one text column's terms, in the band or frequent. Its terms' hashes are summed, so no task holds a text's terms.
     place = F.expr(f"if(row is null, (which * 2 + int(frequent)) * {SUBSETS} + int(shiftrightunsigned(term, 40) & {SUBSETS - 1}), -1)")

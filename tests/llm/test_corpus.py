@@ -190,6 +190,15 @@ def test_near_copies_in_a_large_group_stay_alike(spark):
     assert min(near[i] for i in range(200, 299)) >= 0.5 and max(near[i] for i in range(199)) == 0
 
 
+def test_every_term_counts_whatever_the_length(spark):
+    text = " ".join(f"term{j}" for j in range(400))
+    rows = [(1, text), (2, f"{text} {text} {text}"), (3, text), (3, text), *((4 + j, f"{text} only{j // 2}") for j in range(40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in term_fingerprint(docs, lexicon(docs, most_share=1.0), ["text"]).select("row.doc_id", "text").collect()}
+    assert found[1] == found[2] == found[3] and len(found) == 43
+    assert all(sum(a != b for a, b in zip(found[1], found[4 + j])) == 1 for j in range(40))
+
+
 def test_words_encoded_jointly_have_their_own_ids():
     tokenizer, _ = tokenizer_and_known_words(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
     for words in (["don't", "Ünïcode", "12,5", "́", "字"], ["a\0", "\0", "b"], []):
