@@ -45,7 +45,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``[secret]`` in the place of every secret; all documents stay."""
-    found = find_secrets(docs, repository=F.col("doc_id"), owner=F.col("source")).where("size(spans) > 0")
+    found = find_secrets(docs, repository=None, owner=F.col("source")).where("size(spans) > 0")
     found = found.select(F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key"), "spans").dropDuplicates(["other_id", "other_key"])
     keyed = docs.withColumn("text_key", text_key(F.col("text")))
     joined = keyed.join(found, keyed["doc_id"].eqNullSafe(found["other_id"]) & (keyed["text_key"] == found["other_key"]), "left")

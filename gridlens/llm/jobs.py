@@ -66,8 +66,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document: each document is a repository of the source that owns it."""
-    found = find_secrets(_documents(spark, folder), repository=F.col("doc_id"), owner=F.col("source"))
+    """Secrets of every document, each owned by its source."""
+    found = find_secrets(_documents(spark, folder), repository=None, owner=F.col("source"))
     counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 

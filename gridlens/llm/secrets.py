@@ -45,17 +45,19 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, repository: Column, owner: Column, most_owners: int = 1, most_repositories: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, repository: Column | None, owner: Column, most_owners: int = 1, most_repositories: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find secrets in whole texts.
 
     What the patterns find is always a secret. Another token-like string is one if at most
     ``most_owners`` owners and ``most_repositories`` repositories have it; the same string
-    under more of them is an example. Returns the id, ``text_key``, ``base`` and ``spans``
+    under more of them is an example. If ``repository`` is None, only owners count, so copies
+    of a document don't turn its keys into examples. Returns the id, ``text_key``, ``base`` and ``spans``
     for each row: arrays of ``start, kind_order, kind, end, value``, in code points,
     ordered by start and kind. ``spans`` has the base ones too. A null text has none.
     Null owners and repositories count as one more each.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    repository = F.lit("") if repository is None else repository
     base = F.array_sort(F.concat(*[_spans(text, *p) for p in PATTERNS]))
     rows = docs.select(F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("text_key"), base.alias("base"))
     candidates = docs.where(text.rlike(CANDIDATE[1])).select(

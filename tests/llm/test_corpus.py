@@ -145,6 +145,13 @@ def test_secrets_and_their_owners(spark, empty):
     assert find_secrets(empty, F.col("row"), F.col("id")).count() == 0
 
 
+def test_copies_of_one_owner_keep_its_key_secret(spark):
+    # Made-up credential.
+    rows = [(i, "key Zx9" + "aB3d" * 6, None, "owner") for i in range(10)]
+    found = find_secrets(spark.createDataFrame(rows, SCHEMA), None, F.col("id"))
+    assert [r["n"] for r in found.select(F.size("spans").alias("n")).collect()] == [1] * 10
+
+
 def test_languages_of_held_out_texts(spark, empty):
     # Made-up labelled sentences.
     english, german = "the weather there is rather cold this week", "das Wetter ist hier diese Woche ziemlich kalt"
