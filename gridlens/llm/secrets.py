@@ -19,13 +19,17 @@ PATTERNS = (
     ("access", r"(AKIA[A-Z0-9]+)", 20),
     ("hex", r"([0-9a-f]{24,})", 24),
 )
-#: A longer run of token characters with a digit and letters of both cases.
-CANDIDATE = ("owned", r"((?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])[A-Za-z0-9_-]{20,})", 20)
+PADDING = r"(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
+#: Longer runs of token characters: with letters of both cases and a digit, or a letter next to a digit (words and numbers joined by hyphens have neither), and Base64 with its + and /.
+CANDIDATES = (
+    ("owned", r"((?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{20})(?:(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])|(?=[A-Za-z0-9_-]*?(?:[A-Za-z][0-9]|[0-9][A-Za-z])))[A-Za-z0-9_-]{20,}" + PADDING + ")", 20),
+    ("owned", r"((?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{20})(?=[A-Za-z0-9]*[+/])(?=[A-Za-z+/]*[0-9])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{20,}" + PADDING + ")", 20),
+)
 
 
 def _spans(text: Column, kind: str, pattern: str, least: int) -> Column:
     """All matches as structs ``start, kind_order, kind, end, value``; what lies between the matches tells where they are."""
-    order = [p[0] for p in (*PATTERNS, CANDIDATE)].index(kind)
+    order = [p[0] for p in (*PATTERNS, *CANDIDATES)].index(kind)
     between = F.split(text, pattern, -1)
     matches, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, 1))
     zero = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,kind_order:int,kind:string,end:int,value:string>>").alias("spans"))
@@ -60,8 +64,8 @@ def find_secrets(docs: DataFrame, repository: Column | None, owner: Column, most
     repository = F.lit("") if repository is None else repository
     base = F.array_sort(F.concat(*[_spans(text, *p) for p in PATTERNS]))
     rows = docs.select(F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("text_key"), base.alias("base"))
-    candidates = docs.where(text.rlike(CANDIDATE[1])).select(
-        F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("text_key"), F.coalesce(repository.cast("string"), F.lit("")).alias("repository"), F.coalesce(owner.cast("string"), F.lit("")).alias("owner"), F.explode(_spans(text, *CANDIDATE)).alias("span")
+    candidates = docs.where(text.rlike("|".join(c[1] for c in CANDIDATES))).select(
+        F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("text_key"), F.coalesce(repository.cast("string"), F.lit("")).alias("repository"), F.coalesce(owner.cast("string"), F.lit("")).alias("owner"), F.explode(F.array_distinct(F.concat(*[_spans(text, *c) for c in CANDIDATES]))).alias("span")
     ).withColumn("value", F.sha2("span.value", 256))
     spread = candidates.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     owned = candidates.join(spread.where((F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)), "value", "left_semi")

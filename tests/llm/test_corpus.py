@@ -152,6 +152,14 @@ def test_copies_of_one_owner_keep_its_key_secret(spark):
     assert [r["n"] for r in found.select(F.size("spans").alias("n")).collect()] == [1] * 10
 
 
+def test_keys_of_any_alphabet_are_candidates(spark):
+    # The published example key of a cloud service, and made-up ones; the last two texts hold no key.
+    keys = ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "9F86D081884C7D659A2FEAA0C55AD015", "q7x2m9k4z8w1v5t3r6p0n2b4", "aB3+dE5/fG7hI9jK1lM3nO5pQ7==", "key-3ax6xnjp29jd6fds4gc373sgvjx"]
+    rows = [(i, f"use {k} here", None, f"owner{i}") for i, k in enumerate([*keys, "all-the-news-of-2021-and-2022", "articles/2021/05/all-the-news"])]
+    found = find_secrets(spark.createDataFrame(rows, SCHEMA), None, F.col("id")).select("doc_id", listed(F.col("spans")).alias("spans"))
+    assert {r["doc_id"]: r["spans"] for r in found.collect()} == {i: f"owned:4:{4 + len(k)}" for i, k in enumerate(keys)} | {5: "", 6: ""}
+
+
 def test_languages_of_held_out_texts(spark, empty):
     # Made-up labelled sentences.
     english, german = "the weather there is rather cold this week", "das Wetter ist hier diese Woche ziemlich kalt"
