@@ -80,17 +80,30 @@ class Damage(Exception):
     pass
 
 
-def _unpacked(data: bytes, start: int) -> tuple[bytes, int]:
+def _unpacked(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """What a member holds, where it ends, and its damage; a damaged one gives all that comes before the damage."""
     unpacker, out, at = zlib.decompressobj(31), [], start
     while not unpacker.eof:
         if at >= len(data):
-            raise Damage("member is cut short")
+            return b"".join(out), at, "member is cut short"
         try:
             out.append(unpacker.decompress(data[at : at + 65536]))
-        except zlib.error as error:
-            raise Damage("member can't be unpacked") from error
+        except zlib.error:
+            return b"".join(_before_damage(data, start, at)), at, "member can't be unpacked"
         at += 65536
-    return b"".join(out), min(at, len(data)) - len(unpacker.unused_data)
+    return b"".join(out), min(at, len(data)) - len(unpacker.unused_data), None
+
+
+def _before_damage(data: bytes, start: int, bad: int) -> Iterator[bytes]:
+    """Unpack again, from ``bad`` on byte by byte, since a failed call returns nothing."""
+    unpacker = zlib.decompressobj(31)
+    for at in range(start, bad, 65536):
+        yield unpacker.decompress(data[at : at + 65536])
+    try:
+        for at in range(bad, len(data)):
+            yield unpacker.decompress(data[at : at + 1])
+    except zlib.error:
+        return
 
 
 def _parsed(data: bytes, start: int) -> tuple[dict, int]:
@@ -117,29 +130,60 @@ def _parsed(data: bytes, start: int) -> tuple[dict, int]:
     return own | {"payload": payload, "payload_bytes": int(size[1]) if size and own["warc_type"] == "revisit" else len(payload)}, end + 4
 
 
+def _held(inner: bytes, damage: str | None) -> list[dict]:
+    """Records of an unpacked member in turn, and each gap between them with its ``damage``."""
+    rows: list[dict] = []
+    place, gap, reason = 0, None, ""
+    while place < len(inner):
+        try:
+            row, end = _parsed(inner, place)
+        except Damage as error:
+            if gap is None:
+                gap, reason = place, str(error)
+            place = inner.find(VERSION, place + 1)
+            if place < 0:
+                break
+            continue
+        if gap is not None:
+            rows.append({"damage": f"{reason} (unpacked bytes {gap} to {place} of the member)"})
+            gap = None
+        rows.append(row)
+        place = end
+    if gap is not None or damage:
+        rows.append({"damage": f"{damage or reason} (unpacked bytes from {len(inner) if gap is None else gap} of the member)"})
+    return rows
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """Records of an archive in turn, and each gap between them as a row with its ``damage``.
 
-    After a failed check the search goes on at the next gzip member or version line.
+    After a failed check the search goes on at the next version line of the same member, or
+    else at the next gzip member or version line. Records and gaps inside a member have the
+    member's ``start`` and ``length``.
     """
     at, gap, damage = 0, None, ""
     while at < len(data):
-        found: list[dict] = []
-        try:
-            if data.startswith(MEMBER, at):
-                inner, end = _unpacked(data, at)
-                place = 0
-                while place < len(inner):
-                    row, place = _parsed(inner, place)
-                    found.append(row)
-            else:
+        end, error = None, None
+        if data.startswith(MEMBER, at):
+            inner, end, error = _unpacked(data, at)
+            found = _held(inner, error)
+            if error:
+                end = None
+            if found and not any("record_id" in row for row in found):
+                error, found = error or found[0]["damage"], []
+        else:
+            try:
                 row, end = _parsed(data, at)
-                found.append(row)
-        except Damage as error:
-            if gap is None:
-                gap, damage = at, str(error)
+                found = [row]
+            except Damage as failed:
+                error, found = str(failed), []
+        if end is None:
             starts = (data.find(MEMBER, at + 1), data.find(VERSION, at + 1))
-            at = min((s for s in starts if s > at), default=len(data))
+            end = min((s for s in starts if s > at), default=len(data))
+        if error and not found:
+            if gap is None:
+                gap, damage = at, error
+            at = end
             continue
         if gap is not None:
             yield {"start": gap, "length": at - gap, "damage": damage}

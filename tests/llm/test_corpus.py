@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from pathlib import Path
 import re
 from collections import Counter
@@ -133,6 +134,21 @@ def test_salvage_finds_records_after_damage():
     assert sum(r["length"] for r in rows) == len(data)
 
 
+def test_salvage_keeps_intact_records_of_a_damaged_member():
+    # Deliberately corrupted archives: several records in one member, one of them changed, or the member cut short or overwritten.
+    records = [warc.record(i, None, random.Random(i).randbytes(3000), None, "2024-01-01T00:00:00Z") for i in range(5)]
+    changed = records[2][:-10] + b"######" + records[2][-4:]
+    whole, after = warc.member(b"".join(records)), warc.member(records[0])
+    for data, kept in (
+        (warc.member(b"".join([*records[:2], changed, *records[3:]])), [0, 1, 3, 4]),
+        (whole[: len(whole) // 2], [0, 1]),
+        (whole[: len(whole) // 2] + after, [0, 1, 0]),
+    ):
+        rows = list(warc.salvage(data))
+        assert [r["record_id"] for r in rows if "record_id" in r] == [f"<urn:page:{i}>" for i in kept]
+        assert sum("damage" in r for r in rows) == 1
+
+
 def test_secrets_and_their_owners(spark, empty):
     # Made-up credentials.
     live, example = "Zx9" + "aB3d" * 6, "Ab1" + "eX4m" * 6
