@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from gridlens.llm.batches import by_size
 
 ORDER = 4
+#: What a text may cost beyond its language's limit, in nats: about as much as a key or two of random letters. It counts for little in a long text.
+ALLOWANCE = 150.0
 START, END = "\x02", "\x03"
 
 
@@ -203,7 +205,8 @@ def identify_language(docs: DataFrame, fitted: tuple[Models, dict[str, float]] |
 
     Returns ``row`` (a struct of all columns), ``lang_pred``, ``score`` (that language's
     share of the probability, with long texts counted as 50 letters), ``cross_entropy`` and
-    ``accepted``: whether the cross-entropy stays under the language's limit. A null
+    ``accepted``: whether the cross-entropy stays under the language's limit, which is wider
+    for few letters, as a name or a key weighs more there. A null
     text, one without a letter, and every text if nothing was fitted, is ``und``, has
     score 0 and isn't accepted.
     """
@@ -222,7 +225,7 @@ def identify_language(docs: DataFrame, fitted: tuple[Models, dict[str, float]] |
                 entropy[some] = -per_letter.max(axis=1)
                 lang[some] = np.array(models.languages, dtype=object)[best]
                 score[some] = 1 / np.exp((per_letter + entropy[some, None]) * np.minimum(size[some], 50)[:, None]).sum(axis=1)
-                accepted[some] = entropy[some] <= np.array([limits[k] for k in models.languages])[best]
+                accepted[some] = entropy[some] <= np.array([limits[k] for k in models.languages])[best] + ALLOWANCE / size[some]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(lang, pa.string()), pa.array(score), pa.array(entropy, from_pandas=True), pa.array(accepted)], ["row", "lang_pred", "score", "cross_entropy", "accepted"])
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_column).cast("string").alias("text"))

@@ -188,6 +188,17 @@ def test_languages_of_held_out_texts(spark, empty):
     assert identify_language(texts, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_short_texts_with_keys_or_numbers_stay(spark):
+    # Made-up labelled sentences and keys, and random letters.
+    english, german = "the weather there is rather cold this week and the wind is strong", "das Wetter ist hier diese Woche ziemlich kalt und der Wind ist stark"
+    rows = [(i, f"{(english, german)[i % 2]} {i}", ("en", "de")[i % 2], None) for i in range(40)]
+    fitted = fit_languages(spark.createDataFrame(rows, SCHEMA), language_column="row")
+    short = ["the wind is cold f3ef4d6b2755a36d7d9c25bd72c4d5f67e061fda", "der Wind ist kalt 12 345 678", "this week the weather is strong", "Woche 7: 9b0b3c6a43eb78aa99cbd7049c572391"]
+    junk = "".join(random.Random(1).choices("bcdfghjklmnpqrstvwxyz ", k=2000))
+    texts = spark.createDataFrame([(i, t, None, None) for i, t in enumerate([*short, junk])], SCHEMA)
+    assert {r["row"]["doc_id"]: r["accepted"] for r in identify_language(texts, fitted).collect()} == {0: True, 1: True, 2: True, 3: True, 4: False}
+
+
 def test_hosts_that_mostly_fail_lose_all(spark, empty):
     good = " ".join(f"word{i}" for i in range(20))
     rows = [(i, good, "fine", None) for i in range(30)] + [(100 + i, "too short" if i else good, "bad", None) for i in range(30)] + [(200, good, None, None), (201, None, None, None)]
