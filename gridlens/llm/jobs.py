@@ -17,6 +17,7 @@ from gridlens.llm.language import fit_languages, identify_language
 from gridlens.llm.near_duplicates import near_duplicate_groups
 from gridlens.llm.packing import pack
 from gridlens.llm.repeats import remove_repeats
+from gridlens.llm.repetitions import collapse_repetitions
 from gridlens.llm.secrets import find_secrets, listed
 from gridlens.llm.warc import read_archives, write_archives
 from gridlens.llm.word_model import score_texts
@@ -85,3 +86,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents under a model learnt from six sevenths of them."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return score_texts(_documents(spark, folder), training=~held_out).withColumn("held_out", held_out)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of each document that repeat themselves: how many, which repeats most often, and hashes of all and of the text without them."""
+    found = collapse_repetitions(docs.select("doc_id", "text"))
+    # Runs are sorted, so the first of equally repetitive ones stays.
+    most = F.expr("aggregate(runs, get(runs, 0), (best, r) -> if(r.length * best.period > best.length * r.period, r, best))")
+    every = F.expr(r"array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = found.select("row.doc_id", F.size("runs").cast("bigint").alias("n_runs"), most.alias("most"), F.sha2(every, 256).alias("runs_sha256"), F.sha2("kept_text", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "most.*", F.expr("1000 * most.length div most.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
