@@ -15,6 +15,7 @@ from gridlens.llm.byte_bpe import decode, encode
 from gridlens.llm.host_rules import judge_hosts
 from gridlens.llm.language import fit_languages, identify_language
 from gridlens.llm.near_duplicates import near_duplicate_groups
+from gridlens.llm.near_vectors import near_vector_groups
 from gridlens.llm.packing import pack
 from gridlens.llm.repeats import remove_repeats
 from gridlens.llm.repetitions import collapse_repetitions
@@ -96,3 +97,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     every = F.expr(r"array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
     found = found.select("row.doc_id", F.size("runs").cast("bigint").alias("n_runs"), most.alias("most"), F.sha2(every, 256).alias("runs_sha256"), F.sha2("kept_text", 256).alias("collapsed_sha256"))
     return found.select("doc_id", "n_runs", "most.*", F.expr("1000 * most.length div most.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return near_vector_groups(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.9)
