@@ -112,3 +112,14 @@ def workbook_of(source_file) -> Column:
     """Workbook path of a delivery: a '_rev<digits>' right before the
     extension is removed, so revised deliveries share their workbook."""
     return F.regexp_replace(_col(source_file), r"_rev[0-9]+(\.[^./]*)$", "$1")
+
+
+def folder_value(path, name: str) -> Column:
+    """The value of a ``name=value`` folder in the ``file_path`` of a file's metadata, NULL when it has none.
+
+    Spark escapes a value when it writes the folder, and the path once more.
+    """
+    value = F.regexp_extract(_col(path), f"/{name}=([^/]*)/", 1)
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.when(~value.isin("", "__HIVE_DEFAULT_PARTITION__"), value)

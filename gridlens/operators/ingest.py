@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import month_start
@@ -33,8 +33,8 @@ from gridlens.operators.common import latest_per_key, null_low_desc
 
 DEFAULT_YEARS = (2015, 2024)
 
-# First run of four digits in the file-name part of a path.
-_NAME_YEAR = r"^(?:.*/)?[^/]*?([0-9]{4})[^/]*$"
+# What comes before the first four digits in a row of a path's file name.
+_BEFORE_YEAR = r"^(?:.*/)?(?:(?![0-9]{4})[^/])*+(?=[^/]*$)"
 
 LOAD_COLUMNS = ("market_id", "datetime", "year", "month", "day", "hour", "zone", "load_mw")
 CELL_KEY = ("market_id", "workbook", "sheet_row", "zone_header")
@@ -76,6 +76,17 @@ def merge_load_revisions(readings: DataFrame) -> DataFrame:
     return latest_per_key(r, CELL_KEY, _latest_delivery_order())
 
 
+def names_a_year(path: Column, years: Sequence[int] | None = None) -> Column:
+    """Whether the first four digits in a row of a workbook's file name are a year in ``years`` (any by default).
+
+    A workbook without a year can't be placed in time, so it stops the job.
+    """
+    # One pattern that matches wanted years is all that most rows need.
+    wanted = "[0-9]{4}" if years is None else "(?:" + "|".join(str(y) for y in range(years[0], years[1] + 1)) + ")"
+    refused = F.raise_error(F.concat(F.lit("no year in the name of load workbook "), path)).cast("boolean")
+    return path.rlike(_BEFORE_YEAR + wanted) | F.when(~path.rlike(_BEFORE_YEAR + "[0-9]{4}"), refused).otherwise(False)
+
+
 def load_cells(
     readings: DataFrame,
     markets: DataFrame,
@@ -91,15 +102,8 @@ def load_cells(
     its parsed ``datetime`` and a ``reason`` that is NULL for a clean cell,
     ``bad_time`` or ``bad_value`` otherwise.
     """
-    lo, hi = years
-    years_text = [str(y) for y in range(lo, hi + 1)]
     r = readings.select(*READING_COLUMNS).withColumn("workbook", workbook_of("source_file"))
-    # One pattern finds the first four-digit run of the workbook's file name;
-    # matching its text against the allowed years evaluates it once per row.
-    # A workbook without a year can't be placed, so it stops the ingest.
-    year = F.regexp_extract(F.col("workbook"), _NAME_YEAR, 1)
-    refused = F.raise_error(F.concat(F.lit("no year in the name of load workbook "), F.col("workbook"))).cast("boolean")
-    r = r.where(F.when(year == "", refused).otherwise(year.isin(years_text)))
+    r = r.where(names_a_year(F.col("workbook"), years))
     codes = markets.select("market_id", "market_code")
     r = r.join(codes, "market_id", "left").withColumn(
         "zone", normalise_zone("zone_header", "market_code")
@@ -231,31 +235,32 @@ def match_series_to_markets(reports: DataFrame, markets: DataFrame) -> DataFrame
     )
 
 
-def generation_long(reports: DataFrame, markets: DataFrame) -> DataFrame:
-    """Latest-release report cells as rows: market, fuel label, year, month, MWh.
+def wide_cells(reports: DataFrame) -> Column:
+    """The month columns of report rows as an array of ``year, month, cell``."""
+    months = month_columns(reports.columns)
+    return F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month"), F.col(c).alias("cell")) for c, y, m in months])
 
-    Only values above 0 stay, in MWh (reports are in thousand MWh).
+
+def generation_long(reports: DataFrame, markets: DataFrame, cells: Column | None = None, every_release: bool = False) -> DataFrame:
+    """Report cells as rows: market, fuel label, year, month, MWh.
+
+    ``cells`` are a row's ``year, month, cell``; by default they come from columns like ``jan_2015``.
+    A series is read from its latest release, or with ``every_release`` from each one, whose date
+    is then a column.  Only values above 0 stay, in MWh (reports are in thousand MWh).
     """
-    months = month_columns(reports.columns)
-    distinct = reports.dropDuplicates()
-    matched = match_series_to_markets(distinct, markets)
-    w = Window.partitionBy("market_id", "fuel_label")
-    latest = matched.withColumn("_latest", F.max("release_date").over(w)).where(
-        F.col("release_date") == F.col("_latest")
-    )
-    cells = F.array(
-        *[
-            F.struct(F.lit(y).alias("year"), F.lit(m).alias("month"), F.col(c).alias("cell"))
-            for c, y, m in months
-        ]
-    )
-    long = latest.select("market_id", "fuel_label", F.inline(cells))
+    release = ["release_date"] if every_release else []
+    latest = match_series_to_markets(reports.dropDuplicates(), markets)
+    if not every_release:
+        w = Window.partitionBy("market_id", "fuel_label")
+        latest = latest.withColumn("_latest", F.max("release_date").over(w)).where(F.col("release_date") == F.col("_latest"))
+    long = latest.select("market_id", *release, "fuel_label", F.inline(wide_cells(reports) if cells is None else cells))
     value = parse_number("cell", strip_commas=True)
     return (
         long.withColumn("value", value)
         .where(F.col("value") > 0)
         .select(
             "market_id",
+            *release,
             "fuel_label",
             "year",
             "month",
@@ -264,21 +269,18 @@ def generation_long(reports: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def clean_generation(reports: DataFrame, markets: DataFrame) -> DataFrame:
+def generation_by_fuel(long: DataFrame, *keys: str) -> DataFrame:
+    """MWh per market, month and standard fuel: six labels map onto fuels, seven more are summed into ``other``, the rest are ignored."""
+    long = long.withColumn("fuel_type", generation_fuel_type(F.col("fuel_label"))).where(F.col("fuel_type").isNotNull())
+    return long.groupBy("market_id", *keys, "year", "month", "fuel_type").agg(F.sum("generation_mwh").alias("generation_mwh"))
+
+
+def clean_generation(reports: DataFrame, markets: DataFrame, cells: Column | None = None) -> DataFrame:
     """Month-by-fuel generation per market with each fuel's share of the month.
 
-    Six labels map onto standard fuels, seven more are summed into ``other``
-    and the rest are ignored.  ``pct_of_total_monthly`` is rounded half-to-even
-    to 4 places.
+    ``pct_of_total_monthly`` is rounded half-to-even to 4 places.
     """
-    long = generation_long(reports, markets).withColumn(
-        "fuel_type", generation_fuel_type(F.col("fuel_label"))
-    )
-    per_fuel = (
-        long.where(F.col("fuel_type").isNotNull())
-        .groupBy("market_id", "year", "month", "fuel_type")
-        .agg(F.sum("generation_mwh").alias("generation_mwh"))
-    )
+    per_fuel = generation_by_fuel(generation_long(reports, markets, cells))
     total = F.sum("generation_mwh").over(Window.partitionBy("market_id", "year", "month"))
     return per_fuel.select(
         "market_id",
@@ -293,6 +295,25 @@ def clean_generation(reports: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
+def generation_revisions(reports: DataFrame, markets: DataFrame) -> DataFrame:
+    """How much the latest release changed what the first one said of a market's month and fuel.
+
+    Every release is cleaned by itself.  Months and fuels that only one release gives have no row.
+    ``change_pct`` is rounded half away from zero to 3 places.
+    """
+    releases = generation_by_fuel(generation_long(reports, markets, every_release=True), "release_date")
+    value = F.struct("release_date", "generation_mwh")
+    spans = releases.groupBy("market_id", month_start("year", "month").alias("date"), "fuel_type").agg(
+        F.count("*").alias("n_releases"), F.min(value).alias("first"), F.max(value).alias("latest")
+    )
+    change = F.round((F.col("latest.generation_mwh") / F.col("first.generation_mwh") - 1) * 100, 3)
+    return spans.where("n_releases > 1").select(
+        "market_id", "date", "fuel_type", "n_releases",
+        F.col("first.release_date").alias("first_release"), F.col("latest.release_date").alias("latest_release"),
+        F.col("first.generation_mwh").alias("first_mwh"), F.col("latest.generation_mwh").alias("latest_mwh"), change.alias("change_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Gas prices
 
@@ -376,6 +397,7 @@ __all__ = [
     "match_series_to_markets",
     "generation_long",
     "clean_generation",
+    "generation_revisions",
     "daily_prices",
     "clean_fuel_prices",
     "latest_outages",

@@ -53,52 +53,33 @@ def load_merge_revisions(spark, folder):
     return ingest.merge_load_revisions(MarketStudy(spark, folder).raw.load_readings)
 
 
-def ingest_load_tables(spark, folder, rollover: bool = False, out_dir: str | None = None):
-    """Merge, clean and store the load table (partitioned by year) and the
-    quarantine of dropped cells in one pass over the readings.
+def store_load_cells(spark: SparkSession, cells: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store classified load cells in one pass: the load table, partitioned by year, and the quarantine of dropped cells.
 
     Returns ``(load, rejected)`` as read back from storage."""
-    s = MarketStudy(spark, folder)
-    s.p.rollover = rollover
-    cells = s.load_cells
-    staged = cells.select(
-        "market_id",
-        "datetime",
-        F.year("datetime").alias("year"),
-        F.month("datetime").alias("month"),
-        F.dayofmonth("datetime").alias("day"),
-        F.hour("datetime").alias("hour"),
-        "zone",
-        "load_mw",
-        # Quarantine columns are kept only on rejected rows.
-        F.when(F.col("reason").isNotNull(), F.col("workbook")).alias("workbook"),
-        F.when(F.col("reason").isNotNull(), F.col("sheet_row")).alias("sheet_row"),
-        F.when(F.col("reason").isNotNull(), F.col("zone_header")).alias("zone_header"),
-        F.when(F.col("reason").isNotNull(), F.col("time_text")).alias("time_text"),
-        F.coalesce(F.col("reason"), F.lit("ok")).alias("status"),
-    )
+    quarantined = F.col("reason").isNotNull()
+    staged = ingest.load_rows(cells, extra=("workbook", "sheet_row", "zone_header", "time_text", "reason"))
+    # Quarantine columns are kept only on rejected rows.
+    staged = staged.withColumns({c: F.when(quarantined, F.col(c)) for c in ("workbook", "sheet_row", "zone_header", "time_text")})
+    staged = staged.withColumn("status", F.coalesce("reason", F.lit("ok"))).drop("reason")
     base = f"{new_run_dir(spark, out_dir)}/load_cells"
     # Rows arrive dealt by cell; without the rebalance each task would write a file per year.
     staged.hint("rebalance", "status", "year").write.mode("overwrite").partitionBy("status", "year").parquet(base)
-    load = spark.read.parquet(f"{base}/status=ok").select(*ingest.LOAD_COLUMNS)
-    rejected = (
-        spark.read.parquet(base)
-        .where(F.col("status") != "ok")
-        .select(
-            "market_id",
-            "workbook",
-            "sheet_row",
-            "zone_header",
-            "time_text",
-            "load_mw",
-            F.col("status").alias("reason"),
-        )
-    )
+    stored = spark.read.schema(staged.schema).parquet(base)
+    load = stored.where("status = 'ok'").select(*ingest.LOAD_COLUMNS)
+    rejected = stored.where("status <> 'ok'").select("market_id", "workbook", "sheet_row", "zone_header", "time_text", "load_mw", F.col("status").alias("reason"))
     for row in rejected.groupBy("reason").count().collect():
         log.info("load cells dropped for %s: %d", row["reason"], row["count"])
     return load, rejected
 
 
+def ingest_load_tables(spark, folder, rollover: bool = False, out_dir: str | None = None):
+    """Merge, clean and store the load cells of a folder (see :func:`store_load_cells`)."""
+    s = MarketStudy(spark, folder)
+    s.p.rollover = rollover
+    return store_load_cells(spark, s.load_cells, out_dir)
+
+
 def ingest_load(spark, folder):
     return ingest_load_tables(spark, folder)[0]
 
@@ -118,6 +99,11 @@ def ingest_generation(spark, folder, out_dir: str | None = None):
     return write_table(s.generation, f"{new_run_dir(spark, out_dir)}/generation", ("year",))
 
 
+def generation_revisions(spark, folder):
+    s = MarketStudy(spark, folder)
+    return ingest.generation_revisions(s.raw.generation_reports, s.markets)
+
+
 def ingest_fuel_prices(spark, folder, out_dir: str | None = None):
     s = MarketStudy(spark, folder)
     return write_table(s.fuel_prices, f"{new_run_dir(spark, out_dir)}/fuel_prices", ("year",))

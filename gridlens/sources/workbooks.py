@@ -1,10 +1,9 @@
-"""Spreadsheet workbooks (``.xlsx``) decoded into long cells on executors.
+"""Spreadsheet workbooks (``.xlsx``) decoded on executors.
 
-Spark has no Excel source.  Workbooks are read with the ``binaryFile``
-source (one row per file, hidden ``.`` and ``~$`` lock files skipped), and
-``mapInPandas`` decodes each file's first sheet with ``zipfile`` and
-``xml.etree``: shared and inline strings, numbers and empty cells.  Every
-file is decoded by one task; files are spread across all tasks.
+Spark has no Excel source.  Workbooks are read with the ``binaryFile`` source (one
+row per file; hidden ``.`` and ``~$`` lock files are skipped), and their first sheet
+is unpacked and parsed as a stream, one sheet row after the other.  So a task holds
+the packed file, the workbook's shared texts and a few rows, however long the sheet is.
 """
 
 from __future__ import annotations
@@ -16,12 +15,16 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+from gridlens.functions.labels import file_name
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+#: Cells handed to Spark at a time.
+_CHUNK = 50_000
 
 CELL_SCHEMA = "file_path string, sheet_row int, column_index int, column_header string, value string"
 
@@ -34,98 +37,126 @@ def _column_index(letters: str) -> int:
 
 
 def _first_sheet(z: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheet = wb.find("m:sheets/m:sheet", _NS)
+    sheet = ET.fromstring(z.read("xl/workbook.xml")).find(f"{_MAIN}sheets/{_MAIN}sheet")
     rid = sheet.get(_REL) if sheet is not None else None
     if rid and "xl/_rels/workbook.xml.rels" in z.namelist():
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels:
+        for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")):
             if rel.get("Id") == rid:
                 target = rel.get("Target").lstrip("/")
                 return target if target.startswith("xl/") else f"xl/{target}"
     return "xl/worksheets/sheet1.xml"
 
 
-def decode_workbook(data: bytes) -> list[tuple[int, int, str | None]]:
-    """(row, column, text) of every non-empty cell of the first sheet."""
-    z = zipfile.ZipFile(io.BytesIO(data))
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-    out = []
-    for c in ET.fromstring(z.read(_first_sheet(z))).iter(f"{{{_NS['m']}}}c"):
-        m = _CELL_REF.match(c.get("r", ""))
-        if not m:
-            continue
-        kind = c.get("t")
-        if kind == "inlineStr":
-            text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+def _elements(z: zipfile.ZipFile, name: str, tag: str) -> Iterator[ET.Element]:
+    """Each ``tag`` element of a part in turn; those before are forgotten."""
+    with z.open(name) as part:
+        parents: list[ET.Element] = []
+        for event, element in ET.iterparse(part, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == _MAIN + tag:
+                yield element
+                parents[-1].clear()
+
+
+def _text(element: ET.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
+
+
+def sheet_rows(data: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """Each row of a workbook's first sheet: its number and its cells' texts by column number.
+
+    Rows and cells without a reference follow the ones before them.
+    """
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        shared = [_text(si) for si in _elements(z, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in z.namelist() else []
+        number = 0
+        for row in _elements(z, _first_sheet(z), "row"):
+            number, column, cells = int(row.get("r", number + 1)), 0, {}
+            for c in row.iter(f"{_MAIN}c"):
+                place = _CELL_REF.match(c.get("r", ""))
+                column = _column_index(place.group(1)) if place else column + 1
+                kind, value = c.get("t"), c.findtext(f"{_MAIN}v")
+                cells[column] = _text(c) if kind == "inlineStr" else shared[int(value)] if kind == "s" and value is not None else value
+            yield number, cells
+
+
+def _chunks(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    kept: list[tuple] = []
+    for row in rows:
+        kept.append(row)
+        if len(kept) == _CHUNK:
+            yield pd.DataFrame(kept, columns=columns)
+            kept = []
+    yield pd.DataFrame(kept, columns=columns)
+
+
+def _cells(path: str, content: bytes) -> Iterator[tuple]:
+    header: dict[int, str | None] = {}
+    for number, cells in sheet_rows(content):
+        if number == 1:
+            header = cells
         else:
-            v = c.find("m:v", _NS)
-            text = v.text if v is not None else None
-            if kind == "s" and text is not None:
-                text = shared[int(text)]
-        out.append((int(m.group(2)), _column_index(m.group(1)), text))
-    return out
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            cells = decode_workbook(bytes(content))
-            header = {col: text for r, col, text in cells if r == 1}
-            for r, col, text in cells:
-                if r > 1:
-                    rows.append((path, r, col, header.get(col), text))
-        yield pd.DataFrame(rows, columns=["file_path", "sheet_row", "column_index", "column_header", "value"])
-
-
-def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Cells of the first sheet of every workbook under ``folder``: file,
-    sheet row (2 is the first data row), the column's header and the cell
+            yield from ((path, number, column, header.get(column), text) for column, text in cells.items())
+
+
+def workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The files under ``folder`` as ``path``, ``file_path`` (as in a file's metadata) and ``content``, but for hidden, lock and empty ones."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder)
+    return files.where("length > 0").where(~hidden(F.col("path"))).select("path", F.col("_metadata.file_path").alias("file_path"), "content")
+
+
+def hidden(path: F.Column) -> F.Column:
+    """Whether a path names a hidden file or the lock of an open workbook."""
+    return file_name(path).startswith(".") | file_name(path).startswith("~$")
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Cells of the first sheet of every file (``file_path, content``): file,
+    sheet row (2 is the first data row), column number, the column's header and the cell
     text.  Row 1 is the header row."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .where("length > 0 AND NOT (substring_index(path, '/', -1) LIKE '.%') AND NOT (substring_index(path, '/', -1) LIKE '~$%')")
-        .select("path", "content")
-    )
-    return files.mapInPandas(_decode_batches, CELL_SCHEMA)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["file_path"], pdf["content"]):
+                yield from _chunks(_cells(path, content), ["file_path", "sheet_row", "column_index", "column_header", "value"])
+
+    return files.select("file_path", "content").mapInPandas(decode, CELL_SCHEMA)
 
 
-def _header_key(c) -> F.Column:
-    return F.lower(F.regexp_replace(F.trim(c), "[ _]", ""))
+def _is_time(header: str | None) -> bool:
+    return re.sub("[ _]", "", (header or "").strip()).lower() in ("hourend", "hourending")
 
 
-def workbook_readings(cells: DataFrame) -> DataFrame:
-    """Decoded workbook cells as load readings, one row per zone cell.
+def _readings(market: int, path: str, received: int, content: bytes) -> Iterator[tuple]:
+    header: dict[int, str | None] = {}
+    time = 1
+    for number, cells in sheet_rows(content):
+        if number == 1:
+            header = cells
+            time = next((c for c in sorted(cells) if _is_time(cells[c])), min(cells, default=1))
+        elif any(text is not None for text in cells.values()):
+            for column, name in header.items():
+                if column != time:
+                    yield market, path, received, number, header.get(time), cells.get(time), name, cells.get(column)
 
-    Each file's time column is resolved on its own: the column whose header
-    is ``hour_end`` or ``hour_ending`` (any case, spaces or underscores),
-    else the first column.  Every other column is a zone (or total) column.
-    Columns: ``source_file, sheet_row, time_header, time_text, zone_header,
-    load_mw``.
+
+def load_readings_from_workbooks(files: DataFrame) -> DataFrame:
+    """Load readings of landed workbooks: a row for each sheet row and zone column, empty cells included.
+
+    ``files`` has ``market_id, source_file, received_at`` and ``content``.  The time column is
+    the one headed ``hour_end`` or ``hour_ending`` (any case, spaces or underscores), else the
+    first.  Sheet rows without any value are left out.  Hidden and lock files are skipped.
     """
-    headers = cells.select("file_path", "column_index", "column_header").distinct()
-    is_time = _header_key(F.col("column_header")).isin("hourend", "hourending")
-    w = Window.partitionBy("file_path")
-    time_col = headers.select(
-        "file_path",
-        F.coalesce(
-            F.min(F.when(is_time, F.col("column_index"))).over(w), F.min("column_index").over(w)
-        ).alias("_time_index"),
-    ).distinct()
-    tagged = cells.join(time_col, "file_path", "inner")
-    times = tagged.where(F.col("column_index") == F.col("_time_index")).select(
-        "file_path", "sheet_row", F.col("column_header").alias("time_header"), F.col("value").alias("time_text")
-    )
-    values = tagged.where(F.col("column_index") != F.col("_time_index")).select(
-        "file_path", "sheet_row", F.col("column_header").alias("zone_header"), F.col("value").try_cast("double").alias("load_mw")
-    )
-    return values.join(times, ["file_path", "sheet_row"], "left").select(
-        F.col("file_path").alias("source_file"), "sheet_row", "time_header", "time_text", "zone_header", "load_mw"
-    )
+    columns = ["market_id", "source_file", "received", "sheet_row", "time_header", "time_text", "zone_header", "value"]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for file in pdf.itertuples(index=False):
+                yield from _chunks(_readings(*file), columns)
+
+    named = files.where(~hidden(F.col("source_file"))).select("market_id", "source_file", F.unix_micros("received_at").alias("received"), "content")
+    cells = named.mapInPandas(decode, "market_id bigint, source_file string, received bigint, sheet_row int, time_header string, time_text string, zone_header string, value string")
+    return cells.withColumns({"received_at": F.timestamp_micros("received"), "load_mw": F.col("value").try_cast("double")}).drop("received", "value")

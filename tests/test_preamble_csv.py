@@ -1,5 +1,8 @@
 """CSV files with metadata lines before the header (all contents are made up)."""
 
+import csv
+import random
+
 import pytest
 
 from gridlens.sources.preamble_csv import read_preamble_csv
@@ -27,6 +30,30 @@ def test_blank_names_quotes_and_short_lines(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("size", ["40", "128m"])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_records_equal_a_plain_reader(spark, tmp_path, size, end):
+    rng = random.Random(4)
+    parts = ["a", "é", " ", ",", '"', "\n", "\r\n", '","', "12"]
+    rows = [["n", "text", "more\nlines"]] + [[str(i), *("".join(rng.choices(parts, k=rng.randrange(6))) for _ in range(2))] for i in range(150)]
+    with open(tmp_path / "records.csv", "w", newline="") as f:
+        f.write('a "title\nsource\n"\nunits\n')
+        csv.writer(f, lineterminator=end).writerows(rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        found = read_preamble_csv(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found[0]["header"] == rows[0]
+    assert sorted((r["fields"] for r in found), key=lambda f: int(f[0])) == [[x or None for x in row] for row in rows[1:]]
+
+
+def test_quotes_inside_plain_fields_open_nothing(spark, tmp_path):
+    (tmp_path / "inch.csv").write_text(PREAMBLE + 'size,name\n5" pipe,a\n6,"b"\n7,c "d\n8,e\n')
+    assert [r["fields"] for _, r in sorted(read(spark, tmp_path).items())] == [['5" pipe', "a"], ["6", "b"], ["7", 'c "d'], ["8", "e"]]
+
+
 @pytest.mark.parametrize("size", ["300", "1000"])
 def test_split_files_keep_their_line_numbers(spark, tmp_path, size):
     for name in "ab":
