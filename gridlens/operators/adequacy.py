@@ -142,3 +142,30 @@ def adequacy_projection(
     return proj.select(
         "market_id", "year", "forecast_pct", "projected_rai", first.cast("int").alias("threshold_year")
     )
+
+
+def _runs(rows: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
+    """``rows`` with ``run``, equal for those of ``keys`` that each begin an hour after the one before ends."""
+    in_time = Window.partitionBy(*keys).orderBy(first)
+    follows = F.col(first) == F.lag(last).over(in_time) + F.expr("INTERVAL 1 HOUR")
+    return rows.withColumn("_new", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("_new").over(in_time)).drop("_new")
+
+
+def scarcity_episodes(system_load: DataFrame, ratio: float = 0.90) -> DataFrame:
+    """Unbroken runs of hours with a load of at least ``ratio`` times the year's peak, per market.
+
+    Repeated hours count once, with their greatest load.  Hours are joined within a year first,
+    where their threshold is known, and then across New Year, so no task holds all hours of a market.
+    ``excess_mwh`` is the energy above the thresholds.
+    """
+    year = Window.partitionBy("market_id", "year")
+    hours = system_load.groupBy("market_id", F.year("datetime").alias("year"), "datetime").agg(F.max("load_mw").alias("load_mw"))
+    scarce = hours.withColumn("threshold", F.max("load_mw").over(year) * ratio).where("load_mw >= threshold")
+    parts = _runs(scarce, ["market_id", "year"], "datetime", "datetime").groupBy("market_id", "year", "run").agg(
+        F.min("datetime").alias("episode_start"), F.max("datetime").alias("episode_end"), F.count("*").alias("n_hours"),
+        F.max("load_mw").alias("peak_mw"), F.sum(F.col("load_mw") - F.col("threshold")).alias("excess_mwh"),
+    )
+    return _runs(parts, ["market_id"], "episode_start", "episode_end").groupBy("market_id", "run").agg(
+        F.min("episode_start").alias("episode_start"), F.max("episode_end").alias("episode_end"), F.sum("n_hours").alias("n_hours"),
+        F.max("peak_mw").alias("peak_mw"), F.sum("excess_mwh").alias("excess_mwh"),
+    ).drop("run")

@@ -149,3 +149,30 @@ def outage_capacity_hourly(
         F.coalesce(F.col("n_active"), F.lit(0)).cast("long").alias("n_active"),
         F.coalesce(F.col("_mw"), F.lit(0.0)).alias("offline_mw"),
     )
+
+
+def outage_energy_lost(outages: DataFrame, years: Sequence[int] = (2015, 2024)) -> DataFrame:
+    """Outage hours and energy lost per market, fuel and year; an outage's time is divided among the years it touches.
+
+    Outages without an end are open: they last to the end of the last year, and are counted apart,
+    since old reports without an end would swamp the rest.  An outage that ends before it starts is
+    ignored, an unknown capacity loses nothing, and overlapping outages all count.
+    """
+    first, last = (_ts(dt.datetime(y, 1, 1)) for y in (years[0], years[1] + 1))
+    start, end = F.greatest("outage_start", first), F.least(F.coalesce("outage_end", last), last)
+    spans = outages.select("market_id", "fuel_type", "capacity_mw", F.col("outage_end").isNull().alias("open"), start.alias("start"), end.alias("end")).where("end > start")
+    # The end is not part of an outage, so one that ends at New Year doesn't touch the new year.
+    touched = F.sequence(F.year("start"), F.year(F.col("end") - F.expr("INTERVAL 1 MICROSECOND")))
+    parts = spans.withColumn("year", F.explode(touched))
+    new_year = [F.make_timestamp_ntz(F.col("year") + k, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)) for k in (0, 1)]
+    micros = F.timestamp_diff("MICROSECOND", F.greatest("start", new_year[0]), F.least("end", new_year[1]))
+    parts = parts.withColumn("hours", micros / 3.6e9).withColumn("mwh", F.coalesce("capacity_mw", F.lit(0.0)) * F.col("hours"))
+    ended, still = ~F.col("open"), F.col("open")
+
+    def total(column: str, kind: F.Column) -> F.Column:
+        return F.sum(F.when(kind, F.col(column)).otherwise(0.0))
+
+    return parts.groupBy("market_id", "fuel_type", "year").agg(
+        F.count_if(ended).alias("n_outages"), total("hours", ended).alias("outage_hours"), total("mwh", ended).alias("lost_mwh"),
+        F.count_if(still).alias("open_outages"), total("mwh", still).alias("open_lost_mwh"),
+    )

@@ -323,8 +323,8 @@ def parse_day(text) -> F.Column:
     return F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.try_to_date(t, "MM/dd/yyyy"))
 
 
-def daily_prices(daily: DataFrame) -> DataFrame:
-    """Distinct valid (hub, day, price) rows."""
+def daily_prices(daily: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Distinct valid (hub, day, price) rows of ``years``, with the year."""
     return (
         daily.select(
             "hub_code",
@@ -333,14 +333,15 @@ def daily_prices(daily: DataFrame) -> DataFrame:
         )
         .where(F.col("day").isNotNull() & F.col("price").isNotNull())
         .dropDuplicates(["hub_code", "day", "price"])
+        .withColumn("year", F.year("day"))
+        .where(F.col("year").between(*years))
     )
 
 
 def clean_fuel_prices(daily: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Monthly average, minimum and maximum gas price per hub, with the last
     priced day of the month as ``date``; negative prices stay."""
-    lo, hi = years
-    d = daily_prices(daily).withColumn("year", F.year("day")).where(F.col("year").between(lo, hi))
+    d = daily_prices(daily, years)
     return d.groupBy("hub_code", "year", F.month("day").alias("month")).agg(
         F.max("day").alias("date"),
         F.avg("price").alias("monthly_avg"),

@@ -28,7 +28,8 @@ merged_cells AS (
         SELECT *, row_number() OVER (
             PARTITION BY market_id, workbook, sheet_row, zone_header
             ORDER BY received_at DESC, source_file DESC,
-                     CASE WHEN isnan(load_mw) THEN NULL ELSE load_mw END DESC NULLS LAST) AS rn
+                     CASE WHEN isnan(load_mw) THEN NULL ELSE load_mw END DESC NULLS LAST,
+                     time_text DESC NULLS LAST) AS rn
         FROM qualified_cells)
     WHERE rn = 1
 ),
@@ -62,6 +63,16 @@ load AS (
            zone, load_mw
     FROM classified_cells WHERE reason IS NULL
 ),
+load_rollover AS (
+    SELECT market_id, ends AS datetime, CAST(year(ends) AS INTEGER) AS year, CAST(month(ends) AS INTEGER) AS month, zone, load_mw
+    FROM (SELECT *, datetime + to_days(CASE WHEN is24 THEN 1 ELSE 0 END) AS ends FROM classified_cells WHERE reason IS NULL)
+),
+judged_load AS (
+    SELECT *, CASE WHEN load_mw > 3 * typical_mw THEN 'high' WHEN typical_mw IS NULL OR load_mw < typical_mw / 3 THEN 'low' END AS kind
+    FROM load_rollover
+    LEFT JOIN (SELECT market_id, zone, year, month, median(load_mw) AS typical_mw FROM load_rollover WHERE load_mw > 0 AND NOT isnan(load_mw) GROUP BY ALL)
+        USING (market_id, zone, year, month)
+),
 system_load AS (
     SELECT * FROM load WHERE zone = 'TOTAL'
 ),

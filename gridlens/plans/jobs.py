@@ -15,9 +15,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import adequacy, events, ingest, loadstats, mix, netload, quality, stats
+from gridlens.operators import adequacy, anomalies, events, ingest, loadstats, mix, netload, prices, quality, stats
 from gridlens.operators import forecast as fc
-from gridlens.plans.study import MarketStudy
+from gridlens.plans.study import MarketStudy, StudyParams
 from gridlens.plans.store import new_run_dir, write_csv, write_table
 from gridlens.sources import landing
 
@@ -94,6 +94,19 @@ def load_rejected_cells(spark, folder):
     return write_table(rejected, f"{new_run_dir(spark)}/load_rejected")
 
 
+def split_load(spark, folder, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the load table, true hour-ending times, without readings far out of line, and those
+    readings as a quarantine table, in one pass.  Returns both as read back; together they are the whole load."""
+    judged = anomalies.judge_load(MarketStudy(spark, folder, StudyParams(rollover=True)).load)
+    stored = write_table(judged.withColumn("kind", F.coalesce("kind", F.lit("in line"))), f"{new_run_dir(spark, out_dir)}/judged_load", ("kind", "year"))
+    kept, flagged = stored.where("kind = 'in line'"), stored.where("kind <> 'in line'")
+    return kept.select(*ingest.LOAD_COLUMNS), flagged.select("market_id", "zone", "datetime", "load_mw", "typical_mw", "kind")
+
+
+def load_anomalies(spark, folder):
+    return split_load(spark, folder)[1]
+
+
 def ingest_generation(spark, folder, out_dir: str | None = None):
     s = MarketStudy(spark, folder)
     return write_table(s.generation, f"{new_run_dir(spark, out_dir)}/generation", ("year",))
@@ -236,6 +249,10 @@ def outage_attribution(spark, folder):
     return events.outage_attribution(MarketStudy(spark, folder).outages)
 
 
+def outage_energy_lost(spark, folder):
+    return events.outage_energy_lost(MarketStudy(spark, folder).outages)
+
+
 def outage_capacity_hourly(spark, folder):
     s = MarketStudy(spark, folder)
     return events.outage_capacity_hourly(s.outages, s.markets)
@@ -281,6 +298,11 @@ def scarcity_hours(spark, folder):
     return _export(spark, MarketStudy(spark, folder).scarcity, "scarcity_hours")
 
 
+def scarcity_episodes(spark, folder):
+    load = MarketStudy(spark, folder, StudyParams(rollover=True)).system_load
+    return adequacy.scarcity_episodes(anomalies.without_anomalies(load))
+
+
 def curtailment_pressure(spark, folder):
     return _export(spark, MarketStudy(spark, folder).curtailment, "curtailment_pressure")
 
@@ -329,6 +351,11 @@ def price_dataset(spark, folder):
     return _publish(_export(spark, s.price_data, "price_dataset"), "price_dataset")
 
 
+def load_weighted_price(spark, folder):
+    s = MarketStudy(spark, folder)
+    return prices.load_weighted_price(s.system_load, ingest.daily_prices(s.raw.gas_prices_daily, s.p.years), s.markets)
+
+
 def regression_features(spark, folder):
     return MarketStudy(spark, folder).features
 
