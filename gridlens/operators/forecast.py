@@ -10,9 +10,9 @@ Two modes:
 * fixed parameters with the classical start (level = mean of the first
   season, trend from the first two seasons, seasonals = first season minus
   the level);
-* optimised parameters: a grid over (alpha, beta <= alpha, gamma <= 1 - alpha)
-  refined around the best point, with the initial state solved by least
-  squares for every candidate, since the fitted values are linear in it.
+* optimised parameters: a bounded descent over (alpha, beta <= alpha,
+  gamma <= 1 - alpha) from the best points of a coarse grid, with the initial
+  state solved by least squares at every point, since the fitted values are linear in it.
 """
 
 from __future__ import annotations
@@ -103,36 +103,59 @@ def _linear_paths(y: np.ndarray, params: np.ndarray, m: int):
     return A, c
 
 
-def _grid(lo: np.ndarray, hi: np.ndarray, steps: int) -> np.ndarray:
-    axes = [np.linspace(lo[i], hi[i], steps) for i in range(3)]
-    a, b, g = np.meshgrid(*axes, indexing="ij")
-    p = np.stack([a.ravel(), b.ravel(), g.ravel()], axis=1)
-    keep = (p[:, 1] <= p[:, 0] + 1e-12) & (p[:, 2] <= 1 - p[:, 0] + 1e-12)
-    return np.clip(p[keep], 0.0, 1.0)
-
-
-def _best_for(y: np.ndarray, params: np.ndarray, m: int):
-    A, c = _linear_paths(y, params, m)
-    pinv = np.linalg.pinv(A)
-    theta = np.einsum("pdn,pn->pd", pinv, y[None, :] - c)
-    resid = y[None, :] - c - np.einsum("pnd,pd->pn", A, theta)
-    sse = (resid**2).sum(axis=1)
-    i = int(np.argmin(sse))
-    return params[i], theta[i], float(sse[i])
-
-
-def hw_optimise(y: np.ndarray, m: int = PERIOD, steps: int = 11, rounds: int = 3):
-    """Parameters and initial state minimising the squared one-step error."""
-    params = _grid(np.zeros(3), np.ones(3), steps)
-    best, theta, sse = _best_for(y, params, m)
-    width = 0.1
-    for _ in range(rounds):
-        lo = np.clip(best - width, 0, 1)
-        hi = np.clip(best + width, 0, 1)
-        cand = np.vstack([_grid(lo, hi, 7), best[None, :]])
-        best, theta, sse = _best_for(y, cand, m)
-        width /= 3.5
-    return best, theta, sse
+def _params(cube: np.ndarray) -> np.ndarray:
+    """Points of the unit cube as (alpha, beta <= alpha, gamma <= 1 - alpha)."""
+    return np.stack([cube[:, 0], cube[:, 1] * cube[:, 0], cube[:, 2] * (1 - cube[:, 0])], axis=1)
+
+
+def _descend(y: np.ndarray, start: np.ndarray, m: int, steps: int = 60, tolerance: float = 1e-10):
+    """Damped Gauss-Newton steps within the unit cube, the initial state solved anew at each point."""
+
+    def residuals(cube: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        A, c = _linear_paths(y, _params(cube), m)
+        theta = np.einsum("pdn,pn->pd", np.linalg.pinv(A), y[None, :] - c)
+        return y[None, :] - c - np.einsum("pnd,pd->pn", A, theta), theta
+
+    width = 1e-5
+    at, damping = np.clip(start, 0, 1), 1e-3 * 10.0 ** np.arange(-3, 7, 2)
+    (r,), (theta,) = residuals(at[None, :])
+    for _ in range(steps):
+        side = np.where(at > 0.5, -width, width)
+        moved, _ = residuals(at[None, :] + np.diag(side))
+        slope = ((moved - r) / side[:, None]).T
+        pull = slope.T @ r
+        # A parameter at its bound that is drawn beyond it stays there.
+        free = ~(((at <= 0) & (pull > 0)) | ((at >= 1) & (pull < 0)))
+        if not free.any():
+            break
+        square, scale = slope[:, free].T @ slope[:, free], max(float((slope**2).sum()), 1e-300)
+        trials = np.repeat(at[None, :], len(damping), axis=0)
+        for trial, d in zip(trials, damping):
+            trial[free] -= np.linalg.solve(square + d * scale * np.eye(free.sum()), pull[free])
+        trials = np.clip(trials, 0, 1)
+        tried, states = residuals(trials)
+        errors = (tried**2).sum(axis=1)
+        i, before = int(np.argmin(errors)), float(r @ r)
+        if not errors[i] < before:
+            break
+        at, r, theta = trials[i], tried[i], states[i]
+        if before - errors[i] <= tolerance * before:
+            break
+    return _params(at[None, :])[0], theta, float(r @ r)
+
+
+def hw_optimise(y: np.ndarray, m: int = PERIOD, steps: int = 6, starts: int = 3):
+    """Parameters and initial state minimising the squared one-step error.
+
+    A coarse grid gives the best few starting points; from each, a bounded descent
+    finds the nearest minimum.
+    """
+    axis = (np.arange(steps) + 0.5) / steps
+    cube = np.stack(np.meshgrid(axis, axis, axis, indexing="ij"), axis=-1).reshape(-1, 3)
+    A, c = _linear_paths(y, _params(cube), m)
+    theta = np.einsum("pdn,pn->pd", np.linalg.pinv(A), y[None, :] - c)
+    sse = ((y[None, :] - c - np.einsum("pnd,pd->pn", A, theta)) ** 2).sum(axis=1)
+    return min((_descend(y, cube[i], m) for i in np.argsort(sse)[:starts]), key=lambda found: found[2])
 
 
 # ---------------------------------------------------------------------------
@@ -254,12 +277,15 @@ def _optimised_fitter(m: int):
 
 _FIT_SCHEMA = (
     "market_id long, n long, alpha double, beta double, gamma double, "
-    "initial_level double, initial_trend double, sse double, aic double, bic double"
+    "initial_level double, initial_trend double, initial_seasonals array<double>, sse double, aic double, bic double"
 )
 
 
 def holt_winters_fit(split: DataFrame, m: int = PERIOD) -> DataFrame:
-    """Optimised parameters, initial state, SSE, AIC and BIC per series."""
+    """Optimised parameters, initial state, SSE, AIC and BIC per series.
+
+    The seasonals are those of the ``m`` months before the first one, oldest first.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month_date")
@@ -277,6 +303,7 @@ def holt_winters_fit(split: DataFrame, m: int = PERIOD) -> DataFrame:
                 "gamma": [gamma],
                 "initial_level": [theta[0]],
                 "initial_trend": [theta[1]],
+                "initial_seasonals": [theta[2:]],
                 "sse": [sse],
                 "aic": [ll + 2 * k],
                 "bic": [ll + k * np.log(n)],

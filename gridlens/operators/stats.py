@@ -324,9 +324,13 @@ def ols_multiple_hc1(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
     return ols_hc1(features, "implied_wholesale_price_proxy", MULTIPLE_REGRESSORS, keys)
 
 
+#: Normal quantile of a two-sided 95 % interval.
+Z95 = 1.959963984540054
+
+
 def _diagnostic_groups(keys: Sequence[str], names: Sequence[str]):
-    """mapInPandas body: condition number of X'X, HC1 covariance and the
-    robust Wald F of all slopes."""
+    """mapInPandas body: condition number of X'X, the robust Wald F of all
+    slopes, and each coefficient with its 95 % interval from the HC1 covariance."""
     pairs = _cross_products(names)
     k = len(names)
 
@@ -350,8 +354,10 @@ def _diagnostic_groups(keys: Sequence[str], names: Sequence[str]):
                     wald = float(b[1:] @ np.linalg.solve(cov[1:, 1:], b[1:])) / (k - 1)
                 except np.linalg.LinAlgError:
                     wald = float("nan")
-                rows.append([*(r[c] for c in keys), cond, wald])
-            yield pd.DataFrame(rows, columns=[*keys, "condition_number", "f_robust"])
+                reach = Z95 * np.sqrt(np.clip(np.diag(cov), 0, None))
+                spans = [dict(zip(("name", "coefficient", "lower", "upper"), x)) for x in zip(names, b, b - reach, b + reach)]
+                rows.append([*(r[c] for c in keys), cond, wald, spans])
+            yield pd.DataFrame(rows, columns=[*keys, "condition_number", "f_robust", "coefficients"])
 
     return run
 
@@ -360,7 +366,9 @@ def ols_diagnostics(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFram
     """Regression summary per market for the multiple model: adjusted R2,
     robust F, log-likelihood, AIC, BIC, Durbin-Watson (residuals in month
     order), residual skew, kurtosis, Jarque-Bera and omnibus (D'Agostino K^2)
-    tests and the condition number of X'X.
+    tests, the condition number of X'X, and each coefficient with its robust
+    95 % interval.  Where the regressors fit the response exactly (``exact_fit``),
+    residuals are rounding noise, and all that rests on them is NULL.
 
     Two passes over the rows: cross-product sums (solved per group in NumPy),
     then one residual pass for every residual statistic and the robust meat.
@@ -398,11 +406,12 @@ def ols_diagnostics(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFram
         F.skewness("_e").alias("skew"),
         (F.kurtosis("_e") + 3.0).alias("kurtosis"),
         F.var_pop("_y").alias("_vy"),
+        F.avg("_y").alias("_my"),
         *[F.first(f"b_{a}").alias(f"b_{a}") for a in names],
         *[F.sum(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for a, b in pairs],
         *[F.sum(e2 * F.col(a) * F.col(b)).alias(f"m_{a}_{b}") for a, b in pairs],
     )
-    extra_schema = ", ".join([f"{c} {key_types[c]}" for c in keys] + ["condition_number double", "f_robust double"])
+    extra_schema = ", ".join([f"{c} {key_types[c]}" for c in keys] + ["condition_number double", "f_robust double", "coefficients array<struct<name string, coefficient double, lower double, upper double>>"])
     extra = agg.mapInPandas(_diagnostic_groups(keys, names), extra_schema)
     n = F.col("n").cast("double")
     sse = F.col("sse")
@@ -411,22 +420,28 @@ def ols_diagnostics(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFram
     llf = -n / 2.0 * (F.log(F.lit(2.0 * np.pi)) + F.log(sse / n) + 1.0)
     jb = n / 6.0 * (F.col("skew") * F.col("skew") + (F.col("kurtosis") - 3.0) ** 2 / 4.0)
     k2, k2_p = omnibus_normality(F.col("skew"), F.col("kurtosis"), F.col("n"))
+    exact = F.coalesce(sse <= 1e-18 * (tss + n * F.col("_my") ** 2), F.lit(False))
+    noise = {
+        "f_robust": F.col("f_robust"),
+        "log_likelihood": llf,
+        "aic": -2.0 * llf + 2.0 * k,
+        "bic": -2.0 * llf + F.log(n) * k,
+        "durbin_watson": F.try_divide(F.col("_dd"), sse),
+        "skew": F.col("skew"),
+        "kurtosis": F.col("kurtosis"),
+        "jarque_bera": jb,
+        "jarque_bera_p": F.exp(-jb / 2.0),
+        "omnibus": k2,
+        "omnibus_p": k2_p,
+    }
     return agg.join(extra, list(keys), "inner").select(
         *keys,
         "n",
         F.lit(k).alias("k"),
+        exact.alias("exact_fit"),
         r2.alias("r2"),
         (F.lit(1.0) - (F.lit(1.0) - r2) * (n - 1) / (n - k)).alias("adj_r2"),
-        "f_robust",
-        llf.alias("log_likelihood"),
-        (-2.0 * llf + 2.0 * k).alias("aic"),
-        (-2.0 * llf + F.log(n) * k).alias("bic"),
-        F.try_divide(F.col("_dd"), sse).alias("durbin_watson"),
-        "skew",
-        "kurtosis",
-        jb.alias("jarque_bera"),
-        F.exp(-jb / 2.0).alias("jarque_bera_p"),
-        k2.alias("omnibus"),
-        k2_p.alias("omnibus_p"),
+        *[F.when(~exact, c).alias(name) for name, c in noise.items()],
         "condition_number",
+        "coefficients",
     )

@@ -2,9 +2,9 @@
 
 ``folder`` holds the raw landing tables (``markets``, ``load_readings``,
 ``generation_reports``, ``gas_prices_daily``, ``outages``,
-``landing_files``).  Jobs that store a table write it under a fresh run
-folder (see :mod:`gridlens.plans.store`) and return what they wrote, read
-back; jobs that publish register a temporary view of the same name; jobs
+``landing_files``).  Jobs that store a table or an export write a new version,
+which replaces the one before for readers (see :mod:`gridlens.plans.store`), and return
+what they wrote, read back; jobs that publish register a temporary view of the same name; jobs
 that export also write headed CSV.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import adequacy, anomalies, events, ingest, loadstats, mix, netload, prices, quality, stats
 from gridlens.operators import forecast as fc
 from gridlens.plans.study import MarketStudy, StudyParams
-from gridlens.plans.store import new_run_dir, write_csv, write_table
+from gridlens.plans.store import new_run_dir, point_to, store_export, store_table, write_table
 from gridlens.sources import landing
 
 log = logging.getLogger(__name__)
@@ -29,11 +29,10 @@ def _publish(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def _export(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+def _export(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
     """Write ``df`` as headed CSV and return the export as read back."""
-    path = f"{new_run_dir(spark, out_dir)}/exports/{name}"
-    log.info("exporting %s to %s", name, path)
-    return write_csv(df, path)
+    log.info("exporting %s", name)
+    return store_export(df, name, out_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -66,6 +65,7 @@ def store_load_cells(spark: SparkSession, cells: DataFrame, out_dir: str | None
     # Rows arrive dealt by cell; without the rebalance each task would write a file per year.
     staged.hint("rebalance", "status", "year").write.mode("overwrite").partitionBy("status", "year").parquet(base)
     stored = spark.read.schema(staged.schema).parquet(base)
+    point_to(staged, "load_cells", base, out_dir)
     load = stored.where("status = 'ok'").select(*ingest.LOAD_COLUMNS)
     rejected = stored.where("status <> 'ok'").select("market_id", "workbook", "sheet_row", "zone_header", "time_text", "load_mw", F.col("status").alias("reason"))
     for row in rejected.groupBy("reason").count().collect():
@@ -98,7 +98,7 @@ def split_load(spark, folder, out_dir: str | None = None) -> tuple[DataFrame, Da
     """Store the load table, true hour-ending times, without readings far out of line, and those
     readings as a quarantine table, in one pass.  Returns both as read back; together they are the whole load."""
     judged = anomalies.judge_load(MarketStudy(spark, folder, StudyParams(rollover=True)).load)
-    stored = write_table(judged.withColumn("kind", F.coalesce("kind", F.lit("in line"))), f"{new_run_dir(spark, out_dir)}/judged_load", ("kind", "year"))
+    stored = store_table(judged.withColumn("kind", F.coalesce("kind", F.lit("in line"))), "judged_load", out_dir, ("kind", "year"))
     kept, flagged = stored.where("kind = 'in line'"), stored.where("kind <> 'in line'")
     return kept.select(*ingest.LOAD_COLUMNS), flagged.select("market_id", "zone", "datetime", "load_mw", "typical_mw", "kind")
 
@@ -109,7 +109,7 @@ def load_anomalies(spark, folder):
 
 def ingest_generation(spark, folder, out_dir: str | None = None):
     s = MarketStudy(spark, folder)
-    return write_table(s.generation, f"{new_run_dir(spark, out_dir)}/generation", ("year",))
+    return store_table(s.generation, "generation", out_dir, ("year",))
 
 
 def generation_revisions(spark, folder):
@@ -119,7 +119,7 @@ def generation_revisions(spark, folder):
 
 def ingest_fuel_prices(spark, folder, out_dir: str | None = None):
     s = MarketStudy(spark, folder)
-    return write_table(s.fuel_prices, f"{new_run_dir(spark, out_dir)}/fuel_prices", ("year",))
+    return store_table(s.fuel_prices, "fuel_prices", out_dir, ("year",))
 
 
 def outage_latest_reports(spark, folder):
@@ -128,7 +128,7 @@ def outage_latest_reports(spark, folder):
 
 def event_slices(spark, folder, out_dir: str | None = None):
     s = MarketStudy(spark, folder)
-    return write_table(s.event_load, f"{new_run_dir(spark, out_dir)}/event_load", ("slice",))
+    return store_table(s.event_load, "event_load", out_dir, ("slice",))
 
 
 def table_inventory(spark, folder):
@@ -157,7 +157,7 @@ def monthly_generation_mix(spark, folder):
 
 def renewable_share_monthly(spark, folder):
     s = MarketStudy(spark, folder)
-    return _publish(_export(spark, s.share, "renewable_share_monthly"), "renewable_share_monthly")
+    return _publish(_export(s.share, "renewable_share_monthly"), "renewable_share_monthly")
 
 
 def generation_pivot(spark, folder):
@@ -295,7 +295,7 @@ def scarcity_ratio_sweep(spark, folder):
 
 
 def scarcity_hours(spark, folder):
-    return _export(spark, MarketStudy(spark, folder).scarcity, "scarcity_hours")
+    return _export(MarketStudy(spark, folder).scarcity, "scarcity_hours")
 
 
 def scarcity_episodes(spark, folder):
@@ -304,11 +304,11 @@ def scarcity_episodes(spark, folder):
 
 
 def curtailment_pressure(spark, folder):
-    return _export(spark, MarketStudy(spark, folder).curtailment, "curtailment_pressure")
+    return _export(MarketStudy(spark, folder).curtailment, "curtailment_pressure")
 
 
 def revenue_adequacy_index(spark, folder):
-    return _export(spark, MarketStudy(spark, folder, materialise=True).adequacy_index, "revenue_adequacy_index")
+    return _export(MarketStudy(spark, folder, materialise=True).adequacy_index, "revenue_adequacy_index")
 
 
 def index_first_crossing(spark, folder):
@@ -348,7 +348,7 @@ def adequacy_projection(spark, folder):
 
 def price_dataset(spark, folder):
     s = MarketStudy(spark, folder)
-    return _publish(_export(spark, s.price_data, "price_dataset"), "price_dataset")
+    return _publish(_export(s.price_data, "price_dataset"), "price_dataset")
 
 
 def load_weighted_price(spark, folder):
@@ -411,7 +411,7 @@ def forecast_holdout_fixed(spark, folder):
 
 
 def renewable_forecast_fixed(spark, folder):
-    return _export(spark, MarketStudy(spark, folder).forecast_fixed, "renewable_forecast_fixed")
+    return _export(MarketStudy(spark, folder).forecast_fixed, "renewable_forecast_fixed")
 
 
 def forecast_share_crossing(spark, folder):
@@ -433,7 +433,7 @@ def forecast_holdout(spark, folder):
 
 
 def renewable_forecast(spark, folder):
-    return _export(spark, MarketStudy(spark, folder).forecast_optimised, "renewable_forecast")
+    return _export(MarketStudy(spark, folder).forecast_optimised, "renewable_forecast")
 
 
 # ---------------------------------------------------------------------------
@@ -460,7 +460,7 @@ def distinct_values(spark, folder):
 def ingestion_gate(spark, folder):
     s = MarketStudy(spark, folder, materialise=True)
     verdict = quality.ingestion_gate(s.generation, s.load, s.fuel_prices, s.event_load, s.markets)
-    return write_table(verdict, f"{new_run_dir(spark)}/ingestion_gate")
+    return store_table(verdict, "ingestion_gate")
 
 
 def export_frames(s: MarketStudy) -> dict[str, DataFrame]:
@@ -479,9 +479,9 @@ def export_frames(s: MarketStudy) -> dict[str, DataFrame]:
 def _publish_exports(spark: SparkSession, s: MarketStudy, out_dir: str | None = None) -> dict[str, int]:
     """Write every main result as headed CSV, register a view of each and
     count the rows read back from each export."""
-    run, counts = new_run_dir(spark, out_dir), {}
+    counts = {}
     for name, df in export_frames(s).items():
-        counts[name] = write_csv(_publish(df, name), f"{run}/exports/{name}").count()
+        counts[name] = _export(_publish(df, name), name, out_dir).count()
     return counts
 
 
@@ -598,4 +598,4 @@ def quality_report(spark, folder, out_dir: str | None = None):
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p, allowMissingColumns=True)
-    return write_table(report, f"{new_run_dir(spark, out_dir)}/quality_report", ("section",))
+    return store_table(report, "quality_report", out_dir, ("section",))

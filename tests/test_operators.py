@@ -324,6 +324,35 @@ def test_optimised_smoothing_recovers_noise_free_series():
     assert np.max(np.abs(fc - truth)) < 1e-3
 
 
+@pytest.mark.parametrize("params", [(0.35, 0.05, 0.2), (0.6, 0.0, 0.3)])
+def test_optimised_smoothing_recovers_known_parameters(params):
+    """A long series that follows the model with random errors (made up)."""
+    rng, alpha, beta, gamma = np.random.default_rng(5), *params
+    level, trend, seas, y = 20.0, 0.05, [3 * np.sin(np.pi * i / 6) for i in range(12)], []
+    for t in range(1500):
+        error = rng.normal(0, 0.3)
+        y.append(level + trend + seas[t] + error)
+        level, trend = level + trend + alpha * error, trend + alpha * beta * error
+        seas.append(seas[t] + gamma * error)
+    y = np.array(y)
+    found, theta, sse = forecast.hw_optimise(y)
+    assert found == pytest.approx(params, abs=0.05)
+    A, c = forecast._linear_paths(y, np.array([params]), 12)
+    assert sse <= ((y - c[0] - A[0] @ np.linalg.lstsq(A[0], y - c[0], rcond=None)[0]) ** 2).sum()
+    assert len(theta) == 14
+
+
+def test_smoothing_fit_reports_its_criteria_and_seasonals(spark):
+    rng = np.random.default_rng(8)
+    rows = [(1, dt.date(2010 + i // 12, i % 12 + 1, 1), float(20 + 5 * np.sin(i / 2) + rng.normal()), True) for i in range(60)]
+    r = forecast.holt_winters_fit(spark.createDataFrame(rows, "market_id long, month_date date, renewable_pct double, series_ok boolean")).first()
+    fitted = forecast.hw_run(np.array([x[2] for x in rows]), r["alpha"], r["beta"], r["gamma"], r["initial_level"], r["initial_trend"], r["initial_seasonals"])[0]
+    sse = float(((fitted - [x[2] for x in rows]) ** 2).sum())
+    assert r["sse"] == pytest.approx(sse)
+    # Three parameters and 14 initial values, of which one seasonal is free to trade with the level.
+    assert r["aic"] == pytest.approx(60 * np.log(sse / 60) + 2 * 16) and r["bic"] == pytest.approx(60 * np.log(sse / 60) + np.log(60) * 16)
+
+
 def test_series_split_flags(spark):
     full = [(1, dt.date(2015 + i // 12, i % 12 + 1, 1), 1.0) for i in range(30)]
     gap = [(2, dt.date(2015 + i // 12, i % 12 + 1, 1), 1.0) for i in range(30) if i != 5]
@@ -383,3 +412,10 @@ def test_ols_diagnostics_match_numpy(spark):
     assert r["aic"] == pytest.approx(-2 * llf + 2 * k, rel=1e-9)
     assert r["durbin_watson"] == pytest.approx(float((np.diff(e) ** 2).sum()) / sse, rel=1e-9)
     assert r["condition_number"] == pytest.approx(float(np.sqrt(np.linalg.cond(X.T @ X))), rel=1e-6)
+    inv = np.linalg.inv(X.T @ X)
+    half = 1.959963984540054 * np.sqrt(np.diag(n / (n - k) * inv @ (X.T * e**2 @ X) @ inv))
+    for c, coef, reach in zip(r["coefficients"], b, half):
+        assert (c["coefficient"], c["lower"], c["upper"]) == pytest.approx((coef, coef - reach, coef + reach), rel=1e-6)
+    assert not r["exact_fit"]
+    exact = stats.ols_diagnostics(df.withColumn("implied_wholesale_price_proxy", F.col("henry_hub_price") * 17.5)).first()
+    assert exact["exact_fit"] and exact["r2"] == pytest.approx(1) and exact["durbin_watson"] is None and exact["f_robust"] is None
