@@ -68,11 +68,8 @@ def kneser_ney(counts: dict[str, int], order: int = ORDER) -> tuple[dict[str, fl
     return probability, weight
 
 
-def _pack(gram: str) -> int:
-    key = 0
-    for c in gram:
-        key = key << 16 | ord(c) & 0xFFFF
-    return key
+#: The number of a letter that no model knows.
+UNKNOWN = 0xFFFF
 
 
 class Models:
@@ -95,7 +92,10 @@ class Models:
                 else:
                     shorter = place.get(g[1:])
                     logs[i, k] = weights[place[g[:-1]], k] + (self.unknown[k] if shorter is None else logs[shorter, k])
-        keys = np.array([_pack(g) for g in grams], dtype=np.uint64)
+        # Letters are numbered, so that a few fit into a key; those that no model knows share the number of none.
+        self.alphabet = np.array(sorted({ord(c) for g in grams for c in g} | {ord(START)}), dtype=np.int32)
+        number = {chr(c): min(i, UNKNOWN - 1) for i, c in enumerate(self.alphabet.tolist(), 1)}
+        keys = np.array([sum(number[c] << 16 * i for i, c in enumerate(reversed(g))) for g in grams], dtype=np.uint64)
         order = np.argsort(keys)
         self.keys, self.logs, self.weights = keys[order], logs[order].astype(np.float32), weights[order].astype(np.float32)
 
@@ -105,13 +105,15 @@ class Models:
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """The log probability of each word in every language."""
-        points = np.frombuffer("".join([START + w + END for w in words]).encode("utf-32-le"), np.int32).astype(np.uint64) & np.uint64(0xFFFF)
+        points = np.frombuffer("".join([START + w + END for w in words]).encode("utf-32-le"), np.int32)
         first = np.flatnonzero(points == ord(START))
         size = np.diff(np.r_[first, len(points)])
         seen = np.arange(len(points)) - np.repeat(first, size)
-        keys = points.copy()
+        place = np.minimum(np.searchsorted(self.alphabet, points), len(self.alphabet) - 1)
+        letters = np.where(self.alphabet[place] == points, np.minimum(place + 1, UNKNOWN - 1), UNKNOWN).astype(np.uint64)
+        keys = letters.copy()
         for back in range(1, ORDER):
-            keys[back:] |= np.where(seen[back:] >= back, points[:-back] << np.uint64(16 * back), np.uint64(0))
+            keys[back:] |= np.where(seen[back:] >= back, letters[:-back] << np.uint64(16 * back), np.uint64(0))
         keys, length = keys[seen > 0], np.minimum(seen[seen > 0] + 1, ORDER)
         total = np.zeros((len(keys), len(self.languages)), dtype=np.float32)
         left = np.arange(len(keys))
@@ -157,12 +159,11 @@ def _sequences(texts: list[str]) -> Counter:
     return grams
 
 
-def fit_languages(labelled: DataFrame, sample: int = 400, sequences: int = 200_000, language_column: str = "lang", text_column: str = "text") -> tuple[Models, dict[str, float]] | None:
+def fit_languages(labelled: DataFrame, sample: int = 400, language_column: str = "lang", text_column: str = "text") -> tuple[Models, dict[str, float]] | None:
     """Fit a model for each language of ``labelled`` and find the cross-entropy that its own texts stay under.
 
     A model needs only a sample: about ``sample`` whole texts of each language, three
-    quarters for the letter counts and the rest for the limits; of the counted sequences
-    the ``sequences`` most frequent stay. A limit is a third above the largest
+    quarters for the letter counts and the rest for the limits. A limit is a third above the largest
     cross-entropy among the latter. Rows without language or text are left out.
     Returns None if there are no others.
     """
@@ -183,7 +184,7 @@ def fit_languages(labelled: DataFrame, sample: int = 400, sequences: int = 200_0
     few = min(r for r in sizes.values()) < 8
     grams = rows.where("draw < 0.75 or " + str(few).lower()).mapInPandas(counted, "lang string, gram string, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts: dict[str, dict[str, int]] = {k: {} for k in sizes}
-    for r in grams.orderBy(F.desc("n"), "lang", "gram").limit(sequences * len(sizes)).toPandas().itertuples():
+    for r in grams.toPandas().itertuples():
         counts[r.lang][r.gram] = r.n
     models = Models({k: v for k, v in counts.items() if v})
 

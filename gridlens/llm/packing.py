@@ -26,8 +26,10 @@ from tokenizers import Tokenizer
 from gridlens.llm.batches import by_size, text_key, utf8
 from gridlens.plans.store import new_run_dir, write_table
 
-#: A worker process forgets the ids of words once it holds more than so many.
-MOST_CACHED = 1_000_000
+#: A worker process forgets the ids of words once it holds about so many bytes of them.
+MOST_CACHED = 48 << 20
+#: What an entry takes besides its word and ids.
+ENTRY_BYTES = 180
 #: Pieces of one length are numbered in so many groups.
 GROUPS = 1024
 
@@ -76,17 +78,31 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return plan
 
 
+class KnownWords(dict):
+    """The packed ids of words met so far, and how many bytes they take."""
+
+    size = 0
+
+    def learn(self, words: list[bytes], ids: list[bytes]) -> None:
+        self.update(zip(words, ids))
+        self.size += sum(map(len, words)) + sum(map(len, ids)) + ENTRY_BYTES * len(words)
+
+    def forget(self) -> None:
+        self.clear()
+        self.size = 0
+
+
 def pack_ids(*ids: int) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
-def tokenizer_and_known_words(vocabulary: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+def tokenizer_and_known_words(vocabulary: str) -> tuple[Tokenizer, KnownWords]:
     """The tokenizer and the packed ids of words met so far, which tasks of one worker process share."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    return tokenizer, KnownWords()
 
 
 def word_ids(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
@@ -117,14 +133,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = tokenizer_and_known_words(vocabulary.value)
         for batch in by_size(batches, "text"):
-            if len(known) > MOST_CACHED:
-                known.clear()
+            if known.size > MOST_CACHED:
+                known.forget()
             words = [t.split() for t in utf8(batch.column("text"))]
             flat = list(chain.from_iterable(words))
             found = list(map(known.get, flat))
             new = list({w for w, ids in zip(flat, found) if ids is None})
             for i in range(0, len(new), 512):
-                known.update(zip(new[i : i + 512], word_ids(tokenizer, new[i : i + 512])))
+                known.learn(new[i : i + 512], word_ids(tokenizer, new[i : i + 512]))
             found = iter([known[w] if ids is None else ids for w, ids in zip(flat, found)] if new else found)
             out = []
             for row, own in enumerate(words):

@@ -246,3 +246,14 @@ def test_words_encoded_jointly_have_their_own_ids():
     for words in (["don't", "Ünïcode", "12,5", "́", "字"], ["a\0", "\0", "b"], []):
         alone = [pack_ids(*tokenizer.encode(w, add_special_tokens=False).ids) for w in words]
         assert word_ids(tokenizer, [w.encode() for w in words]) == alone
+
+
+def test_rare_letters_change_no_other_text(spark):
+    """U+20002 ends in the 16 bits of the mark that starts a word."""
+    labelled = [(w * 3 + " ", lang) for lang, words in (("a", ["papa", "pipa", "pappi"]), ("b", ["\U00020003to", "toto", "tutto"])) for w in words * 5]
+    models, _ = fit_languages(spark.createDataFrame(labelled, "text string, lang string"))
+    texts = ["papa pipa", "toto tutto", "\U00020003to", "papi"]
+    alone, _ = models.score(texts)
+    with_rare, _ = models.score([*texts[:2], "\U00020002 a\U00020002b \U0010FFFF", *texts[2:]])
+    assert (with_rare[[0, 1, 3, 4]] == alone).all()
+    assert [models.languages[i] for i in alone.argmax(axis=1)] == ["a", "b", "b", "a"]
