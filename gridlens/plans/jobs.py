@@ -238,7 +238,7 @@ def hourly_baseline(spark, folder):
 
 
 def event_vs_baseline(spark, folder):
-    return _publish(MarketStudy(spark, folder).event, "event_vs_baseline")
+    return _publish(MarketStudy(spark, folder, materialise=True).event, "event_vs_baseline")
 
 
 def event_summary(spark, folder):
@@ -304,7 +304,7 @@ def scarcity_episodes(spark, folder):
 
 
 def curtailment_pressure(spark, folder):
-    return _export(MarketStudy(spark, folder).curtailment, "curtailment_pressure")
+    return _export(MarketStudy(spark, folder, materialise=True).curtailment, "curtailment_pressure")
 
 
 def revenue_adequacy_index(spark, folder):

@@ -111,6 +111,8 @@ class MarketStudy:
     def system_load(self) -> DataFrame:
         if "load" in self.stored:
             return self.stored["load"].where("zone = 'TOTAL'")
+        if self.materialise and "load" in self.__dict__:  # written before, so its cells need no second merge
+            return self.load.where("zone = 'TOTAL'")
         return self._base(
             ingest.system_load(self.raw.load_readings, self.markets, years=self.p.years, rollover=self.p.rollover),
             "system_load",
