@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlens.functions.labels import workbook_of
+from gridlens.functions.labels import file_name_year, workbook_of
 from gridlens.operators import ingest
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -100,10 +100,9 @@ def with_workbook_parts(df: DataFrame, buckets: int, path_col: str = "source_fil
     A workbook without a year in its name stops the stream.
     """
     workbook = workbook_of(path_col)
-    year = F.regexp_extract(workbook, ingest._NAME_YEAR, 1)
-    refused = F.raise_error(F.concat(F.lit("no year in the name of load workbook "), workbook)).cast("int")
+    year = F.when(ingest.names_a_year(workbook), file_name_year(workbook))
     bucket = F.pmod(F.xxhash64(workbook), F.lit(buckets)).cast("int")
-    return df.withColumns(dict(zip(LOAD_PARTS, (F.when(year == "", refused).otherwise(year.cast("int")), bucket))))
+    return df.withColumns(dict(zip(LOAD_PARTS, (year, bucket))))
 
 
 def rebuild_load(markets: DataFrame, buckets: int, rollover: bool = False) -> Callable[[DataFrame], DataFrame]:
