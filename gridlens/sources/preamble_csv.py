@@ -30,7 +30,7 @@ def csv_fields(line: Column) -> Column:
 
 def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``source_file``, ``block`` (where the line's part of the file begins), ``pos`` (0 = first line of the file) and ``text`` of every line."""
-    lines = spark.read.option("lineSep", "\n").text(paths).select(
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(paths).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("id"),
