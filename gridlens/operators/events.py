@@ -113,8 +113,9 @@ def outage_capacity_hourly(
     markets: DataFrame,
     start: dt.datetime = EVENT_WINDOW[0],
     hours: int = 264,
+    fuels: Sequence[str] = (),
 ) -> DataFrame:
-    """Capacity offline in each hour of a window per market.
+    """Capacity offline in each hour of a window per market, and per fuel if ``fuels`` are given.
 
     An outage is active in hour h when it starts before h + 1 hour and has no
     end or ends after h.  Each outage is expanded to the hour indexes it
@@ -131,20 +132,23 @@ def outage_capacity_hourly(
     last = F.least(
         F.coalesce(F.ceil(de / _HOUR_US) - 1, F.lit(hours - 1)), F.lit(hours - 1)
     ).cast("int")
+    keys = ["market_id", *(["fuel_type"] if fuels else [])]
     expanded = active.select(
-        "market_id",
+        *keys,
         "capacity_mw",
         F.explode(F.when(first <= last, F.sequence(first, last))).alias("idx"),
     )
-    per_hour = expanded.groupBy("market_id", "idx").agg(
+    per_hour = expanded.groupBy(*keys, "idx").agg(
         F.count("*").alias("n_active"), F.sum("capacity_mw").alias("_mw")
     )
     grid = markets.select(
         "market_id", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("idx")
     ).distinct()
-    j = grid.join(per_hour, ["market_id", "idx"], "left")
+    if fuels:
+        grid = grid.withColumn("fuel_type", F.explode(F.array(*map(F.lit, fuels))))
+    j = grid.join(per_hour, [*keys, "idx"], "left")
     return j.select(
-        "market_id",
+        *keys,
         F.timestamp_add("HOUR", F.col("idx"), w0).alias("hour_start"),
         F.coalesce(F.col("n_active"), F.lit(0)).cast("long").alias("n_active"),
         F.coalesce(F.col("_mw"), F.lit(0.0)).alias("offline_mw"),

@@ -368,3 +368,32 @@ def forecast_share_crossing(forecast: DataFrame, threshold: float = 50.0) -> Dat
         F.min(F.when(v >= threshold, F.col("date"))).alias("first_date"),
         F.max(v).alias("max_forecast_pct"),
     )
+
+
+def forecast_error_by_horizon(split: DataFrame, params: Sequence[float] = FIXED_PARAMS, longest: int = 24, m: int = PERIOD) -> DataFrame:
+    """Errors of forecasts from every possible month, by months ahead, beside those of repeating the last known year.
+
+    A forecast starts from each month that has two years up to it, with the smoothing run on those months alone.
+    """
+
+    def judge(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = pdf.sort_values("month_date")["renewable_pct"].to_numpy(dtype=float)
+        rows = []
+        for known in range(2 * m, len(y)):
+            past, ahead = y[:known], y[known : known + longest]
+            _, level, trend, seasonals = hw_run(past, *params, *hw_initial_state(past, m), m)
+            months = np.arange(len(ahead))
+            rows.append(np.stack([months + 1, ahead, hw_forecast(level, trend, seasonals, len(ahead), m), past[known - m + months % m]], axis=1))
+        made = pd.DataFrame(np.concatenate(rows) if rows else np.zeros((0, 4)), columns=["horizon", "actual", "forecast", "naive"])
+        errors = made[["forecast", "naive"]].sub(made["actual"], axis=0)
+        percent = 100 * errors.abs().div(made["actual"].where(made["actual"] != 0), axis=0)
+        by = made["horizon"].astype("int32")
+        rmse, mape = np.sqrt((errors**2).groupby(by).mean()), percent.groupby(by).mean()
+        out = pd.DataFrame({"n_forecasts": by.groupby(by).size(), "rmse": rmse["forecast"], "mape_pct": mape["forecast"], "naive_rmse": rmse["naive"], "naive_mape_pct": mape["naive"]})
+        out = out.rename_axis("horizon").reset_index()
+        out.insert(0, "market_id", pdf["market_id"].iloc[0])
+        return out
+
+    schema = "market_id long, horizon int, n_forecasts long, rmse double, mape_pct double, naive_rmse double, naive_mape_pct double"
+    d = split.where("series_ok").select("market_id", "month_date", "renewable_pct")
+    return d.groupBy("market_id").applyInPandas(judge, schema)

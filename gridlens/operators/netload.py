@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import season_of
@@ -42,16 +42,17 @@ def net_load_monthly(profile: DataFrame, avg_power: DataFrame) -> DataFrame:
     )
 
 
-def duck_curve(net_load: DataFrame, evening_hours: Sequence[int] = (17, 21)) -> DataFrame:
-    """Average-day net load per market, year and season (unweighted mean of
-    the season's monthly profiles) with trough, evening peak and depth."""
+def duck_curve(net_load: DataFrame, evening_hours: Sequence[int] = (17, 21), by_days: bool = False) -> DataFrame:
+    """Average-day net load per market, year and season with trough, evening peak and depth.
+
+    A season's curve is the mean of its monthly profiles, each weighted by the days of its month if ``by_days``."""
     lo, hi = evening_hours
-    seasonal = net_load.groupBy("market_id", "year", "season", "hour").agg(
-        F.avg("avg_load_mw").alias("avg_load_mw"),
-        F.avg("avg_wind_mw").alias("avg_wind_mw"),
-        F.avg("avg_solar_mw").alias("avg_solar_mw"),
-        F.avg("net_load_mw").alias("net_load_mw"),
-    )
+    days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+
+    def mean(c: str) -> Column:
+        return (F.sum(F.col(c) * days) / F.sum(days) if by_days else F.avg(c)).alias(c)
+
+    seasonal = net_load.groupBy("market_id", "year", "season", "hour").agg(*map(mean, ("avg_load_mw", "avg_wind_mw", "avg_solar_mw", "net_load_mw")))
     w = Window.partitionBy("market_id", "year", "season")
     net = F.col("net_load_mw")
     trough = F.min(net).over(w)

@@ -73,6 +73,17 @@ judged_load AS (
     LEFT JOIN (SELECT market_id, zone, year, month, median(load_mw) AS typical_mw FROM load_rollover WHERE load_mw > 0 AND NOT isnan(load_mw) GROUP BY ALL)
         USING (market_id, zone, year, month)
 ),
+filled_load AS (
+    SELECT market_id, zone, datetime + to_hours(step) AS datetime,
+           CASE WHEN step = 0 THEN load_mw ELSE load_mw + (next_mw - load_mw) * step / apart END AS load_mw, step > 0 AS filled
+    FROM (
+        SELECT *, unnest(range(CASE WHEN apart <= 7 THEN apart ELSE 1 END)) AS step
+        FROM (
+            SELECT market_id, zone, datetime, avg(load_mw) AS load_mw, lead(avg(load_mw)) OVER w AS next_mw,
+                   date_diff('hour', datetime, lead(datetime) OVER w) AS apart
+            FROM judged_load WHERE kind IS NULL GROUP BY market_id, zone, datetime
+            WINDOW w AS (PARTITION BY market_id, zone ORDER BY datetime)))
+),
 system_load AS (
     SELECT * FROM load WHERE zone = 'TOTAL'
 ),

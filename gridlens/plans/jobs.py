@@ -15,7 +15,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import adequacy, anomalies, events, ingest, loadstats, mix, netload, prices, quality, stats
+from gridlens.functions.labels import FUEL_TYPES
+from gridlens.operators import adequacy, anomalies, events, ingest, loadstats, mix, netload, planning, prices, quality, stationarity, stats
 from gridlens.operators import forecast as fc
 from gridlens.plans.study import MarketStudy, StudyParams
 from gridlens.plans.store import new_run_dir, point_to, store_export, store_table, write_table
@@ -107,6 +108,13 @@ def load_anomalies(spark, folder):
     return split_load(spark, folder)[1]
 
 
+def load_series_filled(spark, folder, out_dir: str | None = None):
+    """Store the hourly load without spikes and short gaps, by year of the hour's start."""
+    load = MarketStudy(spark, folder, StudyParams(rollover=True)).load
+    series = planning.fill_hours(anomalies.without_anomalies(load)).withColumn("year", F.year(planning.hour_start()))
+    return store_table(series, "load_series_filled", out_dir, ("year",)).drop("year")
+
+
 def ingest_generation(spark, folder, out_dir: str | None = None):
     s = MarketStudy(spark, folder)
     return store_table(s.generation, "generation", out_dir, ("year",))
@@ -225,6 +233,10 @@ def duck_curve(spark, folder):
     return _publish(MarketStudy(spark, folder).duck, "duck_curve")
 
 
+def duck_curve_calendar_weighted(spark, folder):
+    return netload.duck_curve(MarketStudy(spark, folder).net_load, by_days=True)
+
+
 def depth_by_year(spark, folder):
     return netload.depth_by_year(MarketStudy(spark, folder).duck)
 
@@ -258,10 +270,24 @@ def outage_capacity_hourly(spark, folder):
     return events.outage_capacity_hourly(s.outages, s.markets)
 
 
+def outage_capacity_by_fuel_hourly(spark, folder):
+    s = MarketStudy(spark, folder)
+    return events.outage_capacity_hourly(s.outages, s.markets, fuels=FUEL_TYPES)
+
+
+def outages_by_demand_level(spark, folder):
+    s = MarketStudy(spark, folder, StudyParams(rollover=True))
+    return planning.outages_by_demand_level(planning.fill_hours(anomalies.without_anomalies(s.system_load)), s.outages)
+
+
 # ---------------------------------------------------------------------------
 # Load statistics
 
 
+def coincident_peak_shares(spark, folder):
+    return planning.coincident_peak_shares(load_series_filled(spark, folder))
+
+
 def peak_hours_topk(spark, folder):
     return loadstats.peak_hours_topk(MarketStudy(spark, folder).system_load)
 
@@ -418,6 +444,14 @@ def forecast_share_crossing(spark, folder):
     return fc.forecast_share_crossing(MarketStudy(spark, folder).forecast_fixed)
 
 
+def forecast_error_by_horizon(spark, folder):
+    return fc.forecast_error_by_horizon(MarketStudy(spark, folder).split)
+
+
+def stationarity_test(spark, folder):
+    return stationarity.stationarity_test(MarketStudy(spark, folder).split)
+
+
 def holt_winters_fit(spark, folder):
     return fc.holt_winters_fit(MarketStudy(spark, folder).split)
 
@@ -436,6 +470,41 @@ def renewable_forecast(spark, folder):
     return _export(MarketStudy(spark, folder).forecast_optimised, "renewable_forecast")
 
 
+# ---------------------------------------------------------------------------
+# Summary
+
+
+def market_key_findings(spark, folder):
+    """One row per market with the headline figure of each analysis, NULL where it has none."""
+    s = MarketStudy(spark, folder, materialise=True)
+    first, last = s.p.years
+    depth = netload.depth_by_year(s.duck)
+    change = F.max(F.when(F.col("year") == last, F.col("depth_gw"))) - F.max(F.when(F.col("year") == 2019, F.col("depth_gw")))
+
+    def figures(df: DataFrame, where: str, **columns: str) -> DataFrame:
+        return df.where(where).select("market_id", *[F.col(c).alias(name) for name, c in columns.items()])
+
+    scarcity = s.scarcity
+    found = [
+        figures(s.annual_share, f"year = {first}", renewable_pct_2015="renewable_pct"),
+        figures(s.annual_share, f"year = {last}", renewable_pct_2024="renewable_pct"),
+        figures(mix.period_comparison(s.mix), "fuel_type = 'coal'", coal_change_ppts="change_ppts"),
+        figures(mix.fuel_growth(s.generation, s.markets, "solar", 2019, last), "true", solar_growth_pct="growth_pct"),
+        figures(events.event_summary(s.event), "true", event_peak_mw="peak_demand_mw", event_peak_time="peak_time", max_surge_mw="max_surge_mw"),
+        figures(events.outage_attribution(s.outages), "fuel_type = 'natural_gas'", gas_outage_pct="pct_of_offline"),
+        depth.groupBy("market_id").agg(change.alias("duck_depth_change_gw")),
+        figures(stats.pearson_test(s.price_data), "true", price_r="r"),
+        figures(scarcity, f"year = {first}", scarcity_hours_2015="scarcity_hours"),
+        figures(scarcity, f"year = {last}", scarcity_hours_2024="scarcity_hours"),
+        figures(s.adequacy_index, f"year = {last}", adequacy_index_2024="revenue_adequacy_index"),
+        figures(s.forecast_fixed, "date = '2030-12-01'", forecast_2030_pct="forecast_pct"),
+    ]
+    findings = s.markets.select("market_id")
+    for figure in found:
+        findings = findings.join(figure, "market_id", "left")
+    return findings
+
+
 # ---------------------------------------------------------------------------
 # Quality and gates
 
