@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.batches import text_key
+from gridlens.plans.store import new_run_dir, write_table
 
 SUBSETS = 16
 SPLIT = r"[\x20\x09-\x0D]+"
@@ -22,54 +23,58 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), SPLIT))
 
 
-def lexicon(docs: DataFrame, least_documents: int = 2, most_share: float = 0.02, text_column: str = "text") -> DataFrame:
-    """Hashes (``term``) of the terms that at least ``least_documents`` documents have, and whether more than the share ``most_share`` have them (``frequent``).
+def lexicon(docs: DataFrame, least_documents: int = 2, most_share: float = 0.02, least_share: float = 0.0001, text_column: str = "text") -> DataFrame:
+    """Hashes (``term``) of the terms that enough documents have, and whether more than the share ``most_share`` have them (``frequent``).
 
     In inverse document frequency, ln(documents / documents with the term), the others are the band from
-    ln(1 / most_share) to ln(documents / least_documents). In a small corpus the upper
-    bound is never below ``least_documents``.
+    ln(1 / most_share) to ln(1 / least_share). In a small corpus both bounds are at least
+    ``least_documents``. As a term needs a share of the documents, the lexicon doesn't grow with their
+    number: it has at most the mean number of a document's terms / ``least_share`` entries, in practice far fewer.
+    It is stored, so joins know its size.
     """
-    most = max(least_documents, int(docs.count() * most_share))
+    documents = docs.count()
+    least, most = max(least_documents, documents * least_share), max(least_documents, int(documents * most_share))
     terms = docs.select(F.explode(_terms(F.col(text_column).cast("string"))).alias("word")).where("word <> ''")
-    return terms.select(F.xxhash64("word").alias("term")).groupBy("term").count().where(F.col("count") >= least_documents).select("term", (F.col("count") > most).alias("frequent"))
+    counts = terms.select(F.xxhash64("word").alias("term")).groupBy("term").count().where(F.col("count") >= least)
+    return write_table(counts.select("term", (F.col("count") > most).alias("frequent")), f"{new_run_dir(docs.sparkSession)}/lexicon")
 
 
 def fingerprint(docs: DataFrame, terms: DataFrame, text_columns: list[str], id_column: str = "doc_id") -> DataFrame:
-    """Fingerprint up to eight text columns of each row.
+    """Fingerprint some text columns of each row.
 
-    Returns ``row`` (a struct of the other columns) and an array of strings for each text
-    column, under its name: a hash for each subset of the lexicon, of the text's terms in the
-    band or else of its frequent ones, empty if it has neither. If all are empty, a hash of
-    the text stands in the last place. Null texts count as empty. Repeated rows (by id and
-    texts) give one row.
+    Returns ``row`` (a struct of the other columns, which must be of types that Spark groups by) and an
+    array of strings for each text column, under its name: a hash for each subset of the lexicon, of the text's
+    terms in the band or else of its frequent ones, empty if it has neither. If all are empty, a hash of
+    the text stands in the last place. Null texts count as empty. Repeated rows (by id and texts) give one row.
+
+    A small lexicon reaches every task, where a document's terms are summed up at once, so one
+    row of totals a document is shuffled. Spark joins a larger one by shuffling the terms.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in text_columns])
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in text_columns]
-    rows = docs.select(F.xxhash64(id_column, *map(text_key, text)).alias("key"), F.struct(others.alias("others"), F.array(*map(text_key, text)).alias("texts")).alias("row"), F.posexplode(F.array(*text)).alias("which", "text"))
-    none = F.array(F.lit(None).cast("string"))
-    words = F.when(F.col("which") == 0, F.concat(none, _terms(F.col("text")))).otherwise(_terms(F.col("text")))
-    rows = rows.select("key", "which", "row", F.explode(words).alias("word"))
-    whole = F.col("word").isNull()
-    rows = rows.select("key", "which", F.when(whole, F.col("row")).alias("row"), F.when(whole, F.col("key")).otherwise(F.xxhash64("word")).alias("term"))
-    known = rows.join(terms, "term", "left").where("row is not null or frequent is not null")
-    # A place is a subset of one text column's terms, in the band or frequent. Its terms' hashes are summed, so no task holds a text's terms.
-    place = F.expr(f"if(row is null, (which * 2 + int(frequent)) * {SUBSETS} + int(shiftrightunsigned(term, 40) & {SUBSETS - 1}), -1)")
-    known = known.select("key", "row", place.alias("place"), F.expr("if(row is null, term & 16777215, 1)").alias("part")).repartition("key")
-    sums = known.groupBy("key", "place", "row").agg(F.sum("part").alias("total"))
-    copies, total = F.sum(F.when(F.col("place") < 0, F.col("total"))), F.when(F.col("place") >= 0, F.struct("place", "total"))
-    found = sums.groupBy("key").agg(F.first("row", ignorenulls=True).alias("row"), copies.alias("copies"), F.map_from_entries(F.collect_list(total)).alias("totals"))
-
-    def hashes(i: int) -> Column:
-        first = 2 * i * SUBSETS
-        total = f"coalesce(totals[{first} + s], totals[{first + SUBSETS} + s]) div copies"  # repeated rows add up
-        return F.expr(f"transform(sequence(0, {SUBSETS - 1}), s -> if({total} is null, '', substring(hex(xxhash64(s, {total})), -4)))")
-
-    def complete(i: int, c: str) -> Column:
-        whole = F.concat(F.array_repeat(F.lit(""), SUBSETS), F.array(F.hex(F.col("row.texts")[i])))
-        return F.when(F.exists(c, lambda h: h != ""), F.concat(c, F.array(F.lit("")))).otherwise(whole).alias(c)
-
-    found = found.select("row", *[hashes(i).alias(c) for i, c in enumerate(text_columns)])
-    return found.select(F.col("row.others").alias("row"), *[complete(i, c) for i, c in enumerate(text_columns)])
+    own = ["number", "key", "row", "texts"]
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("number"), F.xxhash64(id_column, *map(text_key, text)).alias("key"), others.alias("row"),
+        F.array(*map(text_key, text)).alias("texts"), F.array(*text).alias("text"),
+    )
+    rows = rows.select(*own, F.posexplode("text").alias("which", "text"))  # apart from the above, so a row's texts share its number
+    # A first entry without a word keeps texts that have no known term.
+    words = F.explode(F.concat(F.array(F.lit(None).cast("string")), _terms(F.col("text")))).alias("word")
+    rows = rows.select(*own, "which", words).withColumn("term", F.when(F.col("word").isNull(), F.xxhash64("number", "which")).otherwise(F.xxhash64("word")))
+    known = rows.join(terms, "term", "left").where("word is null or frequent is not null")
+    # Totals are exclusive ors of the terms' hashes: those in the band in the upper half, frequent ones in the lower.
+    part = F.expr("if(word is null, 0L, if(frequent, term & 2147483647, shiftleft(term & 2147483647, 32)))")
+    known = known.select(*own, F.expr(f"which * {SUBSETS} + int(shiftrightunsigned(term, 40) & {SUBSETS - 1})").alias("place"), part.alias("part"))
+    totals = [F.bit_xor(F.when(F.col("place") == p, F.col("part")).otherwise(F.lit(0).cast("bigint"))) for p in range(len(text) * SUBSETS)]
+    found = known.groupBy(*own).agg(*[t.alias(f"total{p}") for p, t in enumerate(totals)])
+
+    def hashes(i: int, c: str) -> Column:
+        ordered = F.array(*[F.col(f"total{p}") for p in range(i * SUBSETS, (i + 1) * SUBSETS)])
+        chosen = F.transform(ordered, lambda t, s: F.when(t == 0, "").otherwise(F.substring(F.hex(F.xxhash64(s, F.when(t >= 1 << 32, F.shiftright(t, 32)).otherwise(t))), -4, 4)))
+        whole = F.when(F.forall(ordered, lambda t: t == 0), F.hex(F.col("texts")[i])).otherwise("")
+        return F.concat(chosen, F.array(whole)).alias(c)
+
+    return found.select("key", "row", *[hashes(i, c) for i, c in enumerate(text_columns)]).dropDuplicates(["key"]).drop("key")
 
 
 def likeness(a: Column, b: Column) -> Column:
