@@ -16,6 +16,8 @@ from gridlens.llm.batches import text_key
 from gridlens.plans.store import new_run_dir, write_table
 
 SUBSETS = 16
+#: Entries up to which a lexicon is sent to every task: about 40 MB.
+SENT_TERMS = 1_000_000
 SPLIT = r"[\x20\x09-\x0D]+"
 
 
@@ -47,8 +49,8 @@ def fingerprint(docs: DataFrame, terms: DataFrame, text_columns: list[str], id_c
     terms in the band or else of its frequent ones, empty if it has neither. If all are empty, a hash of
     the text stands in the last place. Null texts count as empty. Repeated rows (by id and texts) give one row.
 
-    A small lexicon reaches every task, where a document's terms are summed up at once, so one
-    row of totals a document is shuffled. Spark joins a larger one by shuffling the terms.
+    A lexicon of up to ``SENT_TERMS`` entries reaches every task, where a document's terms are summed up at
+    once, so one row of totals a document is shuffled. For a larger one the terms are shuffled.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in text_columns])
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in text_columns]
@@ -61,6 +63,7 @@ def fingerprint(docs: DataFrame, terms: DataFrame, text_columns: list[str], id_c
     # A first entry without a word keeps texts that have no known term.
     words = F.explode(F.concat(F.array(F.lit(None).cast("string")), _terms(F.col("text")))).alias("word")
     rows = rows.select(*own, "which", words).withColumn("term", F.when(F.col("word").isNull(), F.xxhash64("number", "which")).otherwise(F.xxhash64("word")))
+    terms = F.broadcast(terms) if terms.count() <= SENT_TERMS else terms
     known = rows.join(terms, "term", "left").where("word is null or frequent is not null")
     # Totals are exclusive ors of the terms' hashes: those in the band in the upper half, frequent ones in the lower.
     part = F.expr("if(word is null, 0L, if(frequent, term & 2147483647, shiftleft(term & 2147483647, 32)))")
