@@ -198,3 +198,12 @@ def test_landing_selection_and_refusal(spark):
     bad = lf.unionByName(spark.createDataFrame([("landing/load/m1/native_load.xlsx", 1, "load", 5, t)], lf.schema))
     with _pytest.raises(Exception, match="without a year"):
         qualified_load_files(bad).count()
+
+
+def test_usual_and_unusual_times_agree(spark):
+    # Times made up for the test; half past goes to the even hour.
+    texts = ["12/31/2019 24:00", "01/02/2019 00:30", "01/02/2019 01:30", "2019-01-02 01:30:00.000", "2019-01-02 02:30:00.0001", "2019-01-02 23:59:59.997"]
+    texts += ["13/01/2019 01:00", "01/02/2019 24:30", "01/02/2019 25:00", "2019-01-02 24:00:00", "2019-01-02 00:24:00", "1/2/2019 3:00", "2019-01-02 02:30:00.0000001"]
+    for rollover in (False, True):
+        both = with_hour_ending(_one_col(spark, texts), "v", "staged", rollover).withColumn("plain", parse_hour_ending(F.col("v"), rollover))
+        assert both.where("not (staged <=> plain)").collect() == []

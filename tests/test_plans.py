@@ -4,6 +4,7 @@ load cells shuffles on the full cell key."""
 
 import pytest
 
+from gridlens.operators import ingest
 from gridlens.plans import jobs
 
 LOAD_JOBS = [
@@ -36,6 +37,14 @@ def test_merge_shuffles_on_cell_key(spark, data_dir):
     assert "hashpartitioning(market_id" in plan and "workbook" in plan and "sheet_row" in plan
 
 
+def test_merge_sorts_no_input_split(spark, data_dir):
+    """Cells are sorted only once dealt, in tasks whose number follows that of the readings."""
+    readings = spark.read.parquet(f"{data_dir}/sf0.001/load_readings.parquet")
+    plan = _plan(ingest.merge_load_revisions(readings, 5_000_000_000))
+    assert ", 5000)" in plan
+    assert "Sort " not in plan[plan.index("Exchange") :]
+
+
 def test_scans_prune_columns_and_push_filters(spark, data_dir):
     plan = _plan(jobs.annual_peak(spark, f"{data_dir}/sf0.001"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "load_readings" in line][0]
