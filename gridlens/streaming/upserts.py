@@ -43,11 +43,15 @@ def _write_partitions(df: DataFrame, path: str, *cols: str) -> None:
     df.hint("rebalance", *cols).write.mode("overwrite").options(**_DYNAMIC).partitionBy(*cols).parquet(path)
 
 
-def _record(batch: DataFrame, batch_id: int, checkpoint: str, history: str, *parts: str) -> None:
-    """Add a micro-batch to the history; the checkpoint tells its feed from others."""
+def _record(batch: DataFrame, batch_id: int, checkpoint: str, history: str, *parts: str) -> tuple[DataFrame, DataFrame]:
+    """Add a micro-batch to the history; the checkpoint tells its feed from others.
+
+    Returns the whole history and the batch, both as stored."""
     feed = f"feed-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}"
     tagged = batch.withColumns({"feed": F.lit(feed), "batch_id": F.lit(batch_id)})
     _write_partitions(tagged, history, *parts, "feed", "batch_id")
+    stored = batch.sparkSession.read.schema(tagged.schema).parquet(history)
+    return stored.drop("feed", "batch_id"), stored.where((F.col("feed") == feed) & (F.col("batch_id") == batch_id))
 
 
 def upsert_batch(
@@ -66,12 +70,12 @@ def upsert_batch(
     partitions as stored, or None for an empty batch.
     """
     spark, part = batch.sparkSession, F.concat_ws("/", *parts)
-    _record(batch, batch_id, checkpoint, history, *parts)
-    # Names of partitions, never rows.
-    touched = [r[0] for r in batch.select(part).distinct().collect()]
+    deliveries, recorded = _record(batch, batch_id, checkpoint, history, *parts)
+    # Names of partitions, never rows; the stored batch has them in its folders' names.
+    touched = [r[0] for r in recorded.select(*parts).distinct().select(part).collect()]
     if not touched:
         return None
-    rebuilt = rebuild(spark.read.parquet(history).where(part.isin(touched)).drop("feed", "batch_id"))
+    rebuilt = rebuild(deliveries.where(part.isin(touched)))
     _write_partitions(rebuilt, table, *parts)
     return spark.read.schema(rebuilt.schema).parquet(table).where(part.isin(touched))
 
@@ -94,28 +98,29 @@ def _run(
 LOAD_PARTS = ("workbook_year", "workbook_bucket")
 
 
-def with_workbook_parts(df: DataFrame, buckets: int, path_col: str = "source_file") -> DataFrame:
+def with_workbook_parts(df: DataFrame, buckets: int) -> DataFrame:
     """The upsert partition of a load cell: its workbook's file-name year and hash bucket.
 
     A workbook without a year in its name stops the stream.
     """
-    workbook = workbook_of(path_col)
-    year = F.when(ingest.names_a_year(workbook), file_name_year(workbook))
+    workbook = F.col("workbook")
+    # Only a name without a year needs the closer look, which stops the stream.
+    year = F.coalesce(file_name_year(workbook), ingest.names_a_year(workbook).cast("int"))
     bucket = F.pmod(F.xxhash64(workbook), F.lit(buckets)).cast("int")
-    return df.withColumns(dict(zip(LOAD_PARTS, (year, bucket))))
+    return df.withColumn("workbook", workbook_of("source_file")).withColumns(dict(zip(LOAD_PARTS, (year, bucket)))).drop("workbook")
 
 
-def rebuild_load(markets: DataFrame, buckets: int, rollover: bool = False) -> Callable[[DataFrame], DataFrame]:
-    """Merged load cells of a set of upsert partitions.
+def rebuild_load(markets: DataFrame, rollover: bool = False, years: tuple[int, int] = ingest.DEFAULT_YEARS) -> Callable[[DataFrame], DataFrame]:
+    """Merged load cells of a set of upsert partitions whose workbooks are of ``years``.
 
     Rejected cells stay, with their ``reason``: so a partition whose readings
     are all withdrawn still replaces the one before.
     """
 
     def rebuild(cells: DataFrame) -> DataFrame:
-        merged = ingest.load_cells(cells.drop(*LOAD_PARTS), markets, rollover=rollover)
-        rows = ingest.load_rows(merged, extra=("workbook", "reason"))
-        return with_workbook_parts(rows, buckets, "workbook").drop("workbook")
+        # A cell's upsert partition was found when it was recorded and follows from its workbook, so it stays through the merge.
+        wanted = cells.where(F.col("workbook_year").between(*years)).withColumn("workbook", workbook_of("source_file"))
+        return ingest.load_rows(ingest.merge_cells(wanted, markets, rollover), extra=("reason", *LOAD_PARTS))
 
     return rebuild
 
@@ -149,7 +154,7 @@ def load_stream_upsert(
     few hundred MB, and keep it for the life of the table.
     """
     history, table, parts = f"{out_dir}/history", f"{out_dir}/load", f"{out_dir}/monthly_parts"
-    rebuild = rebuild_load(markets, buckets, rollover)
+    rebuild = rebuild_load(markets, rollover)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = with_workbook_parts(batch, buckets)

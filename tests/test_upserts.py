@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlens.plans.store import new_run_dir
 from gridlens.streaming import upserts
@@ -63,3 +64,19 @@ def test_latest_outage_report_wins(spark):
         stream = spark.readStream.schema(schema).parquet(f"{base}/feed")
         upserts.outage_stream_latest(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     assert [r["capacity_mw"] for r in upserts.maintained_outages(spark, f"{base}/out").collect()] == [30.0]
+
+
+def test_a_batch_is_read_once_and_keeps_its_place(spark):
+    base, read = new_run_dir(spark), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(path):
+        read.add(1)
+        return path
+
+    cells = [_cell("load_2019", 1, 2, 10.0), _cell("load_2020_rev1", 1, 2, None), _cell("load_2013", 1, 2, 5.0)]
+    batch = upserts.with_workbook_parts(spark.createDataFrame(cells, CELLS).withColumn("source_file", counted("source_file")), 1)
+    rebuild = upserts.rebuild_load(spark.createDataFrame([(1, "M1")], "market_id long, market_code string"))
+    stored = upserts.upsert_batch(batch, 0, "checkpoint", f"{base}/history", f"{base}/load", upserts.LOAD_PARTS, rebuild)
+    assert sorted((r["workbook_year"], r["workbook_bucket"], r["reason"]) for r in stored.collect()) == [(2019, 0, None), (2020, 0, "bad_value")]
+    assert read.value == len(cells)
