@@ -22,7 +22,9 @@ def fill_hours(load: DataFrame, longest: int = 6) -> DataFrame:
     and after the last hour.  A window holds the hours of one zone, which the calendar
     bounds (8,784 a year), however many readings the hours had.
     """
-    hours = load.groupBy("market_id", "zone", "datetime").agg(F.avg("load_mw").alias("load_mw"))
+    # An hour lies in one month, so rows that are dealt by month need no other shuffle to become hours.
+    month = [c for c in ("year", "month") if c in load.columns]
+    hours = load.groupBy("market_id", "zone", *month, "datetime").agg(F.avg("load_mw").alias("load_mw"))
     following = Window.partitionBy("market_id", "zone").orderBy("datetime")
     hours = hours.withColumns({"next_mw": F.lead("load_mw").over(following), "next": F.lead("datetime").over(following)})
     hours = hours.withColumn("apart", F.timestamp_diff("HOUR", "datetime", "next"))

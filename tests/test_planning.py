@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from gridlens.operators import forecast, netload, planning
+from gridlens.operators import anomalies, forecast, netload, planning
 from gridlens.operators.stationarity import dickey_fuller, stationarity_test
 
 LOAD = "market_id long, zone string, datetime timestamp_ntz, load_mw double"
@@ -27,6 +27,16 @@ def test_short_gaps_are_filled_and_long_ones_stay(spark):
     assert [(r["load_mw"], r["filled"]) for r in got if r["zone"] == "B"] == [(7.0, False)]
 
 
+def test_judged_readings_become_hours_without_another_shuffle(spark):
+    rows = [(1, "A", _hour(t), 2022, m, v) for t, m, v in (("2022-01-31 23", 1, 10.0), ("2022-01-31 23", 1, 20.0), ("2022-02-01 01", 2, 25.0))]
+    load = spark.createDataFrame(rows, "market_id long, zone string, datetime timestamp_ntz, year int, month int, load_mw double")
+    series = planning.fill_hours(anomalies.without_anomalies(load))
+    assert sorted(r["load_mw"] for r in series.collect()) == [15.0, 20.0, 25.0]
+    # One by month and one by zone.
+    initial = series._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert initial.count("Exchange hashpartitioning") == 2
+
+
 def test_peak_hours_divide_demand_among_zones(spark):
     june, july, tie = _hour("2022-07-01 00"), _hour("2022-07-09 17"), _hour("2022-07-10 17")
     rows = [("TOTAL", june, 9.0), ("TOTAL", july, 8.0), ("TOTAL", tie, 8.0), ("A", june, 100.0), ("A", july, 200.0), ("A", tie, 999.0), ("B", june, 450.0), ("B", july, 450.0), ("C", tie, 1.0)]
