@@ -129,6 +129,12 @@ def test_file_names(spark):
     assert [r["y"] for r in out] == [2019, 2019, None, None, None]
 
 
+def test_year_of_a_name_takes_one_search(spark):
+    names = spark.createDataFrame([("a/load_2019_2020.xlsx",), ("2018/load.xlsx",), (None,)], "v string").select(file_name_year("v").alias("y"))
+    assert [r["y"] for r in names.collect()] == [2019, None, None]
+    assert names._jdf.queryExecution().analyzed().toString().count("regexp_extract(") == 1
+
+
 def test_tail_probabilities(spark):
     df = spark.createDataFrame([(1.959963984540054, 0.9999, 3), (0.0, 1.0, 10), (None, 0.5, 2)], "z double, r double, n long")
     out = df.select(
